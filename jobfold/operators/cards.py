@@ -246,3 +246,17 @@ def capture_run_coverage(snapshots: DataFrame, records: DataFrame, capture_runs:
         "duration_s",
     )
 
+
+
+# DuckDB SQL of the capture-delay report, for the tests.
+LATE_CAPTURE_SQL = """
+WITH s AS (
+    SELECT source, CAST(captured_at AS DATE) AS day,
+           CAST(floor((epoch_us(received_at) - epoch_us(captured_at)) / 1000000.0) AS BIGINT) AS delay,
+           received_at < captured_at AS is_early
+    FROM snapshots
+)
+SELECT source, day, count(*) AS pages, count(*) FILTER (WHERE delay > 3600) AS late,
+       max(delay) AS max_delay_s, count(*) FILTER (WHERE is_early) AS early
+FROM s GROUP BY source, day
+"""

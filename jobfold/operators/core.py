@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobfold.operators.versions import vacancy_summary, version_summary
+from jobfold.operators.versions import CURRENT_VERSIONS_SQL, vacancy_summary, version_summary
 
 CORE_COLUMNS = (
     "vacancy_key", "source", "link", "name", "location", "level", "company", "description",
@@ -50,3 +50,25 @@ def core_vacancies(raw: DataFrame) -> DataFrame:
 
 def open_core(core: DataFrame) -> DataFrame:
     return core.where(F.col("status") == "existing")
+
+
+# DuckDB SQL of the core layer, for the tests.
+def _core_sql():
+    text = {c: f"nullif(trim(c.{c}), '')" for c in TEXT_COLUMNS}
+    text["description"] = (
+        "CASE WHEN lower(nullif(trim(c.description), '')) = 'nan' THEN NULL "
+        "ELSE nullif(trim(c.description), '') END"
+    )
+    return f"""
+WITH c AS ({CURRENT_VERSIONS_SQL}),
+f AS (SELECT source, link, min(date_of_download) AS first_seen
+      FROM raw_vacancies WHERE sign = 1 GROUP BY source, link)
+SELECT sha256(c.source || '/' || c.link) AS vacancy_key, c.source, c.link,
+       {", ".join(f"{e} AS {k}" for k, e in text.items())},
+       CASE WHEN c.date_created = DATE '{SENTINEL_DATE}' THEN NULL ELSE c.date_created END AS date_created,
+       f.first_seen, c.date_of_download AS last_version_date, c.status, c.date_closed, c.version
+FROM c JOIN f ON c.source = f.source AND c.link = f.link
+"""
+
+
+CORE_VACANCIES_SQL = _core_sql()

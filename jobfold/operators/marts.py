@@ -356,3 +356,67 @@ def personalized_offers(applicants, core, stacks, company_industries, aliases, k
     return c.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).select(
         "applicant_id", F.col("rank").cast("int").alias("rank"), "vacancy_key", "industry_match", "overlap"
     )
+
+
+# DuckDB SQL of the marts that SQL states directly, for the tests.
+PARTITION_ROW_COUNTS_SQL = """
+SELECT source, load_month, count(*) AS rows, count(*) FILTER (WHERE sign = 1) AS plus_rows,
+       count(*) FILTER (WHERE sign = -1) AS minus_rows, count(DISTINCT link) AS links,
+       min(date_of_download) AS min_download, max(date_of_download) AS max_download
+FROM raw_vacancies GROUP BY source, load_month
+"""
+
+VACANCIES_PER_SOURCE_SQL = """
+SELECT source, date_of_download, count(*) AS rows, count(DISTINCT link) AS links
+FROM raw_vacancies WHERE sign = 1 AND version = 1 GROUP BY source, date_of_download
+"""
+
+
+def _open_core_sql():
+    from jobfold.operators.core import CORE_VACANCIES_SQL
+
+    return f"SELECT * FROM ({CORE_VACANCIES_SQL}) WHERE status = 'existing'"
+
+
+_NORM_SQL = "lower(trim(regexp_replace({c}, '\\s+', ' ', 'g')))"
+_MAPPING_SQL = f"""
+    SELECT company_norm, arg_min(industry, company) AS industry FROM (
+        SELECT {_NORM_SQL.format(c="company")} AS company_norm, company, industry
+        FROM company_industries) GROUP BY company_norm
+"""
+
+REMOTE_SHARE_SQL = f"""
+SELECT source, count(*) AS open, count(*) FILTER (WHERE
+           coalesce(lower(location) LIKE '%удалённо%' OR lower(location) LIKE '%удаленно%'
+                    OR lower(location) LIKE '%remote%', false)
+        OR coalesce(lower(name) LIKE '%удалённо%' OR lower(name) LIKE '%удаленно%'
+                    OR lower(name) LIKE '%remote%', false)) AS remote,
+       remote / open AS share
+FROM ({_open_core_sql()}) GROUP BY source
+"""
+
+TOP_COMPANIES_SQL = f"""
+SELECT source, CAST(rank AS INTEGER) AS rank, company, open FROM (
+    SELECT source, company, open,
+           row_number() OVER (PARTITION BY source ORDER BY open DESC, company ASC) AS rank
+    FROM (SELECT source, trim(company) AS company, count(*) AS open
+          FROM ({_open_core_sql()}) WHERE company IS NOT NULL GROUP BY source, trim(company))
+) WHERE rank <= 10
+"""
+
+UNMAPPED_COMPANIES_SQL = f"""
+SELECT o.company_norm, count(*) AS vacancies, count(DISTINCT o.source) AS sources
+FROM (SELECT source, {_NORM_SQL.format(c="company")} AS company_norm
+      FROM ({_open_core_sql()}) WHERE company IS NOT NULL) o
+WHERE o.company_norm NOT IN (SELECT company_norm FROM ({_MAPPING_SQL}))
+GROUP BY o.company_norm
+"""
+
+INDUSTRY_SHARE_SQL = f"""
+SELECT industry, vacancies, vacancies * 100.0 / sum(vacancies) OVER () AS percent FROM (
+    SELECT m.industry, count(*) AS vacancies
+    FROM (SELECT {_NORM_SQL.format(c="company")} AS company_norm FROM ({_open_core_sql()})) o
+    LEFT JOIN ({_MAPPING_SQL}) m ON o.company_norm = m.company_norm
+    GROUP BY m.industry
+)
+"""

@@ -81,3 +81,37 @@ def raw_log_validation(raw: DataFrame) -> DataFrame:
     return g.select("source", "link", "version", F.explode(F.array_compact(found)).alias("v")).select(
         "source", "link", "version", "v.rule", F.col("v.rows").cast("long").alias("rows")
     )
+
+
+# DuckDB SQL of the raw-log checks, for the tests.
+_RAW_ALL = (
+    "link, name, location, level, company, salary, description, date_created, date_of_download, "
+    "status, date_closed, version, sign, tags, source, load_month"
+)
+RAW_LOG_VALIDATION_SQL = f"""
+WITH r AS (SELECT *, count(*) OVER (PARTITION BY {_RAW_ALL}) AS copies FROM raw_vacancies),
+g AS (
+    SELECT source, link, version, count(*) AS total,
+           count(*) FILTER (WHERE sign = 1) AS plus, count(*) FILTER (WHERE sign = -1) AS minus,
+           max(copies) AS max_copies,
+           count(DISTINCT ({_RAW_ALL})) FILTER (WHERE sign = 1) AS distinct_plus,
+           count(*) FILTER (WHERE sign IS NULL OR sign NOT IN (1, -1)) AS bad_sign,
+           count(*) FILTER (WHERE status IS NULL OR status NOT IN ('existing', 'closed')) AS bad_status,
+           count(*) FILTER (WHERE status = 'closed' AND date_closed IS NULL) AS closed_without_date,
+           count(*) FILTER (WHERE status = 'existing' AND date_closed IS NOT NULL) AS open_with_close_date,
+           count(*) FILTER (WHERE load_month IS DISTINCT FROM
+                 year(date_of_download) * 100 + month(date_of_download)
+                 OR date_of_download IS NULL) AS bad_month
+    FROM r GROUP BY source, link, version
+)
+SELECT source, link, version, 'orphan_cancel' AS rule, total AS rows FROM g WHERE minus > plus
+UNION ALL SELECT source, link, version, 'replayed', total FROM g WHERE max_copies > 1
+UNION ALL SELECT source, link, version, 'version_conflict', total FROM g WHERE distinct_plus >= 2
+UNION ALL SELECT source, link, version, 'bad_sign', bad_sign FROM g WHERE bad_sign > 0
+UNION ALL SELECT source, link, version, 'bad_status', bad_status FROM g WHERE bad_status > 0
+UNION ALL SELECT source, link, version, 'closed_without_date', closed_without_date FROM g
+          WHERE closed_without_date > 0
+UNION ALL SELECT source, link, version, 'open_with_close_date', open_with_close_date FROM g
+          WHERE open_with_close_date > 0
+UNION ALL SELECT source, link, version, 'bad_month', bad_month FROM g WHERE bad_month > 0
+"""

@@ -237,3 +237,129 @@ def daily_open_vacancies(raw: DataFrame) -> DataFrame:
     return days.select(
         "source", "day", F.sum(F.coalesce("delta", F.lit(0))).over(cum).cast("long").alias("open")
     )
+
+
+# DuckDB SQL stating the same results over the raw_vacancies table; the
+# tests compare the Spark jobs with it.
+_PICK_ORDER_SQL = (
+    "date_of_download DESC NULLS LAST, description DESC NULLS LAST, name DESC NULLS LAST, "
+    "location DESC NULLS LAST, company DESC NULLS LAST, level DESC NULLS LAST, "
+    "tags DESC NULLS LAST, salary DESC NULLS LAST, date_created DESC NULLS LAST, "
+    "status DESC NULLS LAST, date_closed DESC NULLS LAST, load_month DESC NULLS LAST"
+)
+_RAW_COLUMNS_SQL = ", ".join(RAW_COLUMNS)
+
+SURVIVING_TOP_VERSION_SQL = """
+    SELECT source, link, max(version) AS version
+    FROM (
+        SELECT source, link, version,
+               count(*) FILTER (WHERE sign = 1) AS plus,
+               count(*) FILTER (WHERE sign = -1) AS minus
+        FROM raw_vacancies GROUP BY source, link, version
+    ) WHERE plus > minus GROUP BY source, link
+"""
+
+CURRENT_VERSIONS_SQL = f"""
+WITH top AS ({SURVIVING_TOP_VERSION_SQL}),
+ranked AS (
+    SELECT r.*, row_number() OVER (PARTITION BY r.source, r.link ORDER BY {_PICK_ORDER_SQL}) AS rn
+    FROM raw_vacancies r
+    JOIN top t ON r.source = t.source AND r.link = t.link AND r.version = t.version
+    WHERE r.sign = 1
+)
+SELECT {_RAW_COLUMNS_SQL} FROM ranked WHERE rn = 1
+"""
+
+VERSION_ROWS_SQL = f"""
+    SELECT * FROM (
+        SELECT r.*, row_number() OVER (
+            PARTITION BY source, link, version ORDER BY {_PICK_ORDER_SQL}) AS rn
+        FROM raw_vacancies r WHERE sign = 1
+    ) WHERE rn = 1
+"""
+
+SCD2_HISTORY_SQL = f"""
+WITH top AS ({SURVIVING_TOP_VERSION_SQL}), v AS ({VERSION_ROWS_SQL})
+SELECT v.source, v.link, v.version, v.name, v.location, v.company, v.status, v.date_closed,
+       v.date_of_download AS valid_from,
+       lead(v.date_of_download) OVER (PARTITION BY v.source, v.link ORDER BY v.version) AS valid_to,
+       coalesce(v.version = t.version, false) AS is_current
+FROM v LEFT JOIN top t ON v.source = t.source AND v.link = t.link
+"""
+
+VACANCY_LIFETIMES_SQL = f"""
+WITH cur AS ({CURRENT_VERSIONS_SQL}),
+firsts AS (
+    SELECT source, link, min(date_of_download) AS first_seen,
+           count(DISTINCT version) FILTER (WHERE status = 'closed') AS times_closed
+    FROM raw_vacancies WHERE sign = 1 GROUP BY source, link
+),
+latest AS (SELECT max(date_of_download) AS t FROM raw_vacancies)
+SELECT f.source, f.link, f.first_seen, c.status, c.date_closed AS closed_on,
+       CAST(CASE WHEN c.status = 'closed' THEN datediff('day', f.first_seen, c.date_closed)
+                 ELSE datediff('day', f.first_seen, (SELECT t FROM latest)) END AS INTEGER) AS days_open,
+       CAST(f.times_closed AS INTEGER) AS times_closed
+FROM firsts f LEFT JOIN cur c ON f.source = c.source AND f.link = c.link
+"""
+
+OPEN_AT_LATEST_LOAD_SQL = f"""
+WITH ranked AS (
+    SELECT r.*, row_number() OVER (PARTITION BY source, link ORDER BY version DESC, {_PICK_ORDER_SQL}) AS rn
+    FROM raw_vacancies r
+    WHERE sign = 1 AND date_of_download <= (SELECT max(date_of_download) FROM raw_vacancies)
+)
+SELECT source, link, version, name, location, company, date_of_download AS since
+FROM ranked WHERE rn = 1 AND status = 'existing'
+"""
+
+DAILY_OPEN_SQL = f"""
+WITH span AS (SELECT min(date_of_download) AS lo, max(date_of_download) AS hi FROM raw_vacancies),
+days AS (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS day FROM span),
+srcs AS (SELECT DISTINCT source FROM raw_vacancies),
+ranked AS (
+    SELECT d.day, r.source, r.link, r.status, row_number() OVER (
+        PARTITION BY d.day, r.source, r.link ORDER BY r.version DESC, {_PICK_ORDER_SQL}) AS rn
+    FROM days d JOIN raw_vacancies r ON r.date_of_download <= d.day WHERE r.sign = 1
+)
+SELECT s.source, d.day, CAST(count(k.link) AS BIGINT) AS open
+FROM srcs s CROSS JOIN days d
+LEFT JOIN ranked k ON k.source = s.source AND k.day = d.day AND k.rn = 1 AND k.status = 'existing'
+GROUP BY s.source, d.day
+"""
+
+_HISTORY_WITH_PREV_SQL = f"""
+    SELECT *, lag(status) OVER w AS prev_status, lag(version) OVER w AS prev_version,
+              lag(location) OVER w AS prev_location,
+              lead(status) OVER w AS next_status, lead(valid_from) OVER w AS next_from
+    FROM ({SCD2_HISTORY_SQL}) WINDOW w AS (PARTITION BY source, link ORDER BY version)
+"""
+
+STATUS_COUNTS_SQL = f"""
+WITH h AS ({_HISTORY_WITH_PREV_SQL}),
+c AS (
+    SELECT source, valid_from AS load_date,
+           CASE WHEN prev_version IS NULL THEN 'new'
+                WHEN status = 'closed' THEN 'closed'
+                WHEN status = 'existing' AND prev_status = 'closed' THEN 'reopened'
+                WHEN status = 'existing' AND prev_status = 'existing' THEN 'changed' END AS cls
+    FROM h
+)
+SELECT source, load_date,
+       count(*) FILTER (WHERE cls = 'new') AS new, count(*) FILTER (WHERE cls = 'changed') AS changed,
+       count(*) FILTER (WHERE cls = 'closed') AS closed,
+       count(*) FILTER (WHERE cls = 'reopened') AS reopened
+FROM c GROUP BY source, load_date
+"""
+
+REOPENED_SQL = f"""
+SELECT source, link, version AS closed_version, date_closed AS closed_on, next_from AS reopened_on,
+       CAST(datediff('day', date_closed, next_from) AS INTEGER) AS gap_days
+FROM ({_HISTORY_WITH_PREV_SQL}) WHERE status = 'closed' AND next_status = 'existing'
+"""
+
+LOCATION_CHANGES_SQL = f"""
+SELECT source, link, prev_version AS from_version, version AS to_version,
+       prev_location AS old_location, location AS new_location, valid_from AS changed_on
+FROM ({_HISTORY_WITH_PREV_SQL})
+WHERE prev_version IS NOT NULL AND location IS DISTINCT FROM prev_location
+"""

@@ -42,3 +42,12 @@ def search_requests(spark: SparkSession, data_dir: str) -> DataFrame:
         "source", F.lit(None).cast("string").alias("term"), F.col("base_url").alias("url")
     )
     return with_terms.unionByName(bare)
+
+
+# DuckDB SQL of the active term list, for the tests.
+ACTIVE_SEARCH_TERMS_SQL = """
+WITH t AS (SELECT term_pos, trim(regexp_replace(term, '\\s+', ' ', 'g')) AS term
+           FROM search_terms WHERE active),
+r AS (SELECT *, row_number() OVER (PARTITION BY lower(term) ORDER BY term_pos) AS rn FROM t)
+SELECT CAST(term_pos AS INTEGER) AS term_pos, term FROM r WHERE rn = 1
+"""
