@@ -7,15 +7,15 @@ from ``javascript``, ``c`` from ``c++``, and ``c#`` is found.
 
 Matching is an equi-join, not a scan of every (text, entry) pair: both sides
 are cut into units (maximal runs of word characters, or one other
-character), each text emits its unit n-grams up to the longest entry, and
-n-grams join to entries by value. The join is a plain equi-join, so Spark
+character), each text position that can start an entry emits its unit
+n-grams up to the longest entry, and n-grams join to entries by value. The join is a plain equi-join, so Spark
 broadcasts the dictionary only when its measured size allows and falls back
 to a shuffle join otherwise.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 WORD_CHARS = r"\p{L}\p{N}+#"
@@ -37,12 +37,13 @@ def units(col: Column) -> Column:
 
 
 def dictionary_units(entries: DataFrame, entry_col: str = "entry") -> DataFrame:
-    """Entries with their unit count and whether they start/end with a word unit."""
+    """Entries with their unit count, first unit and word/non-word ends."""
     u = units(F.col(entry_col))
     return (
         entries.withColumn("_u", u)
         .withColumn("n", F.size("_u"))
         .where(F.col("n") > 0)
+        .withColumn("first_unit", F.element_at("_u", 1))
         .withColumn("starts_word", F.element_at("_u", 1).rlike(_IS_WORD))
         .withColumn("ends_word", F.element_at("_u", -1).rlike(_IS_WORD))
         .drop("_u")
@@ -54,33 +55,38 @@ def match_dictionary(
 ) -> DataFrame:
     """Every (key, entry) where the entry occurs in the text.
 
-    ``entries`` comes from :func:`dictionary_units` and has ``entry``, ``n``,
-    ``starts_word`` and ``ends_word`` plus any payload columns. Returns the
-    key columns and all entry columns, one row per distinct (key, entry).
+    ``entries`` comes from :func:`dictionary_units`. The text is exploded into
+    units with their positions; ``lead`` over the units of one text builds
+    the n-grams, and only positions whose unit can start an entry (a
+    semi-join with the entries' first units) go on to the join. Returns the
+    key columns and the entry columns, one row per distinct (key, entry).
     """
-    max_units = max(int(max_units), 1)
-    t = texts.select(*key_cols, units(F.col(text_col)).alias("_u")).where(F.size("_u") > 0)
-    grams = F.flatten(
-        F.transform(
-            F.sequence(F.lit(1), F.size("_u")),
-            lambda i: F.transform(
-                F.sequence(F.lit(1), F.least(F.lit(max_units), F.size("_u") - i + 1)),
-                lambda n: F.struct(
-                    F.array_join(F.slice("_u", i, n), "").alias("gram"),
-                    n.alias("gn"),
-                    ((i == 1) | ~F.element_at("_u", F.greatest(i - 1, F.lit(1))).rlike(_IS_WORD)).alias("free_before"),
-                    ((i + n - 1 == F.size("_u"))
-                     | ~F.element_at("_u", F.least(i + n, F.size("_u"))).rlike(_IS_WORD)
-                     ).alias("free_after"),
-                ),
-            ),
-        )
+    n_max = max(int(max_units), 1)
+    t = texts.select(*key_cols, F.posexplode(units(F.col(text_col))).alias("pos", "u"))
+    t = t.withColumn("w", F.col("u").rlike(_IS_WORD))
+    w = Window.partitionBy(*key_cols).orderBy("pos")
+    t = t.select(
+        *key_cols, "u",
+        F.coalesce(~F.lag("w").over(w), F.lit(True)).alias("free_before"),
+        *[F.lead("u", k).over(w).alias(f"u{k}") for k in range(1, n_max)],
+        *[F.coalesce(~F.lead("w", k).over(w), F.lit(True)).alias(f"free{k}") for k in range(1, n_max + 1)],
     )
-    exploded = t.select(*key_cols, F.explode(grams).alias("g")).select(*key_cols, "g.*")
-    exploded = exploded.where(F.col("gram") != " ")
+    starts = entries.select(F.col("first_unit").alias("u")).distinct()
+    t = t.join(starts, "u", "left_semi")
+    grams = F.array(*[
+        F.struct(
+            F.concat("u", *[f"u{k}" for k in range(1, n)]).alias("gram"),
+            F.lit(n).alias("gn"),
+            F.col(f"free{n}").alias("free_after"),
+        )
+        for n in range(1, n_max + 1)
+    ])
+    exploded = t.select(*key_cols, "free_before", F.explode(grams).alias("g")).select(
+        *key_cols, "free_before", "g.*"
+    ).where(F.col("gram").isNotNull())
     joined = exploded.join(entries, (F.col("gram") == F.col("entry")) & (F.col("gn") == F.col("n")))
     ok = (F.col("starts_word") | F.col("free_before")) & (F.col("ends_word") | F.col("free_after"))
-    payload = [c for c in entries.columns if c not in ("n", "starts_word", "ends_word")]
+    payload = [c for c in entries.columns if c not in ("n", "first_unit", "starts_word", "ends_word")]
     return joined.where(ok).select(*key_cols, *payload).distinct()
 
 

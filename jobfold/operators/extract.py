@@ -96,6 +96,19 @@ def _detail_batches(batches):
         )
 
 
+def spread(pages: DataFrame) -> DataFrame:
+    """Spread pages over the cluster when the scan yields too few partitions.
+
+    Parsing is CPU-bound Python, so a large single-file input would otherwise
+    run as one task. With many input files the scan is already parallel and
+    the pages are not shuffled.
+    """
+    target = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() < target:
+        return pages.repartition(target, "page_id")
+    return pages
+
+
 def _reorder(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*[f.name for f in schema.fields])
 
@@ -108,7 +121,7 @@ def card_records(snapshots: DataFrame) -> DataFrame:
     ``card_pos`` NULL for a page that could not be read (``no_html``,
     ``no_container``).
     """
-    pages = snapshots.where(F.col("kind") == "listing").select(*_PASS_LISTING, "html")
+    pages = spread(snapshots.where(F.col("kind") == "listing").select(*_PASS_LISTING, "html"))
     out_schema = T.StructType(
         [CARD_RECORD_SCHEMA[n] for n in _PASS_LISTING + _CARD_OUT]
     )
@@ -155,7 +168,7 @@ def detail_records(snapshots: DataFrame, source: str | None = None) -> DataFrame
     pages = snapshots.where((F.col("kind") == "detail") & F.col("html").isNotNull())
     if source is not None:
         pages = pages.where(F.col("source") == source)
-    pages = pages.select(*_PASS_DETAIL, "html")
+    pages = spread(pages.select(*_PASS_DETAIL, "html"))
     return pages.mapInArrow(_detail_batches, DETAIL_RECORD_SCHEMA)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -196,55 +197,59 @@ def days_open_quantiles(lifetimes: DataFrame) -> DataFrame:
 def open_closed_by_month(core: DataFrame, levels: DataFrame, directions: DataFrame, raw: DataFrame) -> DataFrame:
     """Opened, closed and open-at-end counts per month with rollup subtotals.
 
-    A vacancy counts +1 in its first_seen month and -1 in the month it
-    closed; a running sum over months gives open_at_end without expanding
-    vacancies into months. Each rollup level lists every month for every
-    dimension combination that has a vacancy.
+    Each vacancy emits a +1 event in its first_seen month and a -1 event in
+    the month it closed; one grouping-sets aggregation counts events at all
+    four rollup levels, and a running sum over months gives open_at_end
+    without expanding vacancies into months. Every month is listed for every
+    dimension combination that has a vacancy; ``rolled`` tells a rolled-up
+    NULL from a NULL label.
     """
-    e = enriched_core(core, levels, directions)
-    lo = e.agg(F.min("first_seen")).first()[0]
-    hi = raw.agg(F.max("date_of_download")).first()[0]
-    if lo is None or hi is None:
+    e = enriched_core(core, levels, directions).select(
+        "source", "level_label", "direction", "first_seen", "status", "date_closed"
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    span = e.agg(F.min("first_seen")).first()[0], raw.agg(F.max("date_of_download")).first()[0]
+    if span[0] is None or span[1] is None:
+        e.unpersist()
         return e.sparkSession.createDataFrame([], OPEN_CLOSED_SCHEMA)
+    dims = ["source", "level_label", "direction"]
     month_seq = F.transform(
-        F.sequence(F.trunc(F.lit(lo), "month"), F.trunc(F.lit(hi), "month"), F.expr("interval 1 month")),
+        F.sequence(F.trunc(F.lit(span[0]), "month"), F.trunc(F.lit(span[1]), "month"),
+                   F.expr("interval 1 month")),
         lambda m: load_month(m),
     )
-    closed = F.col("status") == "closed"
-    dims = ["source", "level_label", "direction"]
-    events = e.select(
-        *dims, load_month(F.col("first_seen")).alias("month"), F.lit(1).alias("o"), F.lit(0).alias("c")
-    ).unionByName(
-        e.where(closed).select(
-            *dims, load_month(F.col("date_closed")).alias("month"), F.lit(0).alias("o"), F.lit(1).alias("c")
-        )
+    ev = F.array(
+        F.struct(load_month(F.col("first_seen")).alias("month"), F.lit(1).alias("o"), F.lit(0).alias("c")),
+        F.when(F.col("status") == "closed", F.struct(
+            load_month(F.col("date_closed")).alias("month"), F.lit(0).alias("o"), F.lit(1).alias("c"))),
+    )
+    events = e.select(*dims, F.explode(F.array_compact(ev)).alias("ev")).select(*dims, "ev.*")
+    sets = [["month", *dims[:n]] for n in range(len(dims), -1, -1)]
+    counted = events.groupingSets(sets, "month", *dims).agg(
+        F.sum("o").alias("opened"), F.sum("c").alias("closed"),
+        (F.grouping("level_label") + F.grouping("direction") + F.grouping("source")).alias("rolled"),
+    )
+    levels_ = F.array(*[
+        F.struct(*[(F.col(d) if i < n else F.lit(None).cast("string")).alias(d) for i, d in enumerate(dims)],
+                 F.lit(len(dims) - n).alias("rolled"))
+        for n in range(len(dims), -1, -1)
+    ])
+    grid = (
+        e.select(F.explode(levels_).alias("g")).select("g.*").distinct()
+        .select("rolled", *dims, F.explode(month_seq).alias("month"))
+    )
+    keys = ["rolled", "month", *dims]
+    cond = [grid[k].eqNullSafe(counted[k]) for k in keys]
+    g = grid.join(counted, cond, "left").select(
+        *[grid[k] for k in keys],
+        F.coalesce(counted["opened"], F.lit(0)).alias("opened"),
+        F.coalesce(counted["closed"], F.lit(0)).alias("closed"),
+    )
+    w = Window.partitionBy("rolled", *dims).orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    return g.select(
+        F.col("month").cast("int").alias("month"), *dims, F.col("rolled").cast("int").alias("rolled"),
+        F.col("opened").cast("long").alias("opened"), F.col("closed").cast("long").alias("closed"),
+        F.sum(F.col("opened") - F.col("closed")).over(w).cast("long").alias("open_at_end"),
     )
-    out = None
-    for size in range(len(dims), -1, -1):
-        keep = dims[:size]
-        grouped = events.groupBy("month", *keep).agg(
-            F.sum("o").alias("opened"), F.sum("c").alias("closed")
-        )
-        grid = e.select(*keep).distinct().select(*keep, F.explode(month_seq).alias("month"))
-        g = grid.join(grouped, ["month", *keep], "left").select(
-            "month", *keep, F.coalesce("opened", F.lit(0)).alias("opened"),
-            F.coalesce("closed", F.lit(0)).alias("closed"),
-        )
-        w = (Window.partitionBy(*keep) if keep else Window.partitionBy()).orderBy("month")
-        g = g.withColumn(
-            "open_at_end",
-            F.sum(F.col("opened") - F.col("closed")).over(w.rowsBetween(Window.unboundedPreceding, 0)),
-        )
-        g = g.select(
-            F.col("month").cast("int").alias("month"),
-            *[(F.col(d) if d in keep else F.lit(None).cast("string")).alias(d) for d in dims],
-            F.lit(len(dims) - size).alias("rolled"),
-            F.col("opened").cast("long").alias("opened"),
-            F.col("closed").cast("long").alias("closed"),
-            F.col("open_at_end").cast("long").alias("open_at_end"),
-        )
-        out = g if out is None else out.unionByName(g)
-    return out
 
 
 OPEN_CLOSED_SCHEMA = T.StructType([

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobfold.functions.dates import parse_posting_date
+from jobfold.functions.dates import with_posting_date
 from jobfold.operators import cards as C
 from jobfold.operators import extract as X
 from jobfold.operators import validation as V
@@ -49,10 +49,9 @@ def posting_dates(cards: DataFrame, capture_runs: DataFrame) -> DataFrame:
     """Sber posting dates anchored to the run date (capture date when ad hoc)."""
     runs = capture_runs.select("run_id", "run_date")
     s = cards.where(F.col("source") == "sber").join(runs, "run_id", "left")
-    anchor = F.coalesce(F.col("run_date"), F.to_date(F.col("captured_at")))
-    return s.select(
-        "page_id", "card_pos", "date_text",
-        parse_posting_date(F.col("date_text"), anchor).alias("posting_date"),
+    s = s.withColumn("_anchor", F.coalesce(F.col("run_date"), F.to_date(F.col("captured_at"))))
+    return with_posting_date(s, "date_text", "_anchor", "posting_date").select(
+        "page_id", "card_pos", "date_text", "posting_date"
     )
 
 
