@@ -103,6 +103,8 @@ def spread(pages: DataFrame) -> DataFrame:
     run as one task. With many input files the scan is already parallel and
     the pages are not shuffled.
     """
+    if pages.isStreaming:
+        return pages
     target = pages.sparkSession.sparkContext.defaultParallelism
     if pages.rdd.getNumPartitions() < target:
         return pages.repartition(target, "page_id")
