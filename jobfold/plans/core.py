@@ -141,3 +141,10 @@ def personalized_offers(spark: SparkSession, data_dir: str, k: int = 10) -> Data
         _table(spark, data_dir, "applicants"), core, E.vacancy_stack(core, aliases),
         _table(spark, data_dir, "company_industries"), aliases, k,
     )
+
+
+def near_duplicate_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of vacancies whose cleaned descriptions are near copies."""
+    from jobfold.operators.similarity import near_duplicate_pairs
+
+    return near_duplicate_pairs(E.clean_description(_core(spark, data_dir)))
