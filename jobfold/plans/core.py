@@ -148,3 +148,26 @@ def near_duplicate_descriptions(spark: SparkSession, data_dir: str) -> DataFrame
     from jobfold.operators.similarity import near_duplicate_pairs
 
     return near_duplicate_pairs(E.clean_description(_core(spark, data_dir)))
+
+
+def learned_level_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seniority learned from vacancies with an explicit level, predicted for all."""
+    from jobfold.operators.learned import learn_levels
+
+    core = _core(spark, data_dir)
+    return learn_levels(core, E.classify_level(core, _table(spark, data_dir, "keyword_rules")))
+
+
+def learned_direction_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Direction learned from the search terms vacancies were listed under."""
+    from jobfold.operators.extract import listing_cards
+    from jobfold.operators.learned import learn_directions
+
+    return learn_directions(_core(spark, data_dir), listing_cards(_table(spark, data_dir, "snapshots")))
+
+
+def learned_stack_tagger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Technology tags learned from tagged yandex vacancies, applied to all."""
+    from jobfold.operators.learned import learn_stack_tags
+
+    return learn_stack_tags(_core(spark, data_dir))
