@@ -167,11 +167,15 @@ def apply_pending(spark: SparkSession, data_dir: str, log_path: str, work_dir: s
 
 
 def incremental_capture_load(spark: SparkSession, arrival_dir: str, data_dir: str, log_path: str,
-                             work_dir: str, checkpoint: str, files_per_trigger: int | None = None) -> DataFrame:
+                             work_dir: str, checkpoint: str, files_per_trigger: int | None = None,
+                             input_complete: bool = True) -> DataFrame:
     """Apply every newly captured run to the log at ``log_path``; return the rows appended.
 
     ``data_dir`` supplies capture_runs and sites; captured pages come from
     the stream over ``arrival_dir``. Ad-hoc pages (NULL run_id) are ignored.
+    When ``input_complete`` is false more pages may still arrive, so after
+    the available input only runs past the lateness bound are applied; the
+    rest wait for the next start.
     """
     start_after = read_log(spark, log_path).agg(F.max("date_of_download")).first()[0]
     marker = _read_or_none(spark, f"{work_dir}/start")
@@ -191,7 +195,8 @@ def incremental_capture_load(spark: SparkSession, arrival_dir: str, data_dir: st
 
     pages = snapshot_stream(spark, arrival_dir, files_per_trigger).where(F.col("run_id").isNotNull())
     _run(pages.writeStream.foreachBatch(on_batch), checkpoint)
-    apply_pending(spark, data_dir, log_path, work_dir, start_after)
+    if input_complete:
+        apply_pending(spark, data_dir, log_path, work_dir, start_after)
     appended = _read_or_none(spark, f"{work_dir}/appended")
     if appended is None:
         return read_log(spark, log_path).limit(0)
