@@ -15,7 +15,7 @@ to a shuffle join otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORD_CHARS = r"\p{L}\p{N}+#"
@@ -55,33 +55,37 @@ def match_dictionary(
 ) -> DataFrame:
     """Every (key, entry) where the entry occurs in the text.
 
-    ``entries`` comes from :func:`dictionary_units`. The text is exploded into
-    units with their positions; ``lead`` over the units of one text builds
-    the n-grams, and only positions whose unit can start an entry (a
-    semi-join with the entries' first units) go on to the join. Returns the
-    key columns and the entry columns, one row per distinct (key, entry).
+    ``entries`` comes from :func:`dictionary_units`. Each text's units are
+    zipped with copies of themselves shifted by 1..n (``arrays_zip`` of
+    slices) and exploded, so every row holds a unit, the unit before it and
+    the units after it without any shuffle or window. Only rows whose unit
+    can start an entry (a semi-join with the entries' first units) build
+    n-grams and join the entries. Returns the key columns and the entry
+    columns, one row per distinct (key, entry).
     """
     n_max = max(int(max_units), 1)
-    t = texts.select(*key_cols, F.posexplode(units(F.col(text_col))).alias("pos", "u"))
-    t = t.withColumn("w", F.col("u").rlike(_IS_WORD))
-    w = Window.partitionBy(*key_cols).orderBy("pos")
-    t = t.select(
-        *key_cols, "u",
-        F.coalesce(~F.lag("w").over(w), F.lit(True)).alias("free_before"),
-        *[F.lead("u", k).over(w).alias(f"u{k}") for k in range(1, n_max)],
-        *[F.coalesce(~F.lead("w", k).over(w), F.lit(True)).alias(f"free{k}") for k in range(1, n_max + 1)],
-    )
+    t = texts.select(*key_cols, units(F.col(text_col)).alias("u")).where(F.size("u") > 0)
+    size = F.size("u")
+    shifted = [F.slice("u", k + 1, size).alias(f"u{k}") for k in range(1, n_max + 1)]
+    prev = F.slice(F.concat(F.array(F.lit(None).cast("string")), F.col("u")), 1, size).alias("prev")
+    t = t.select(*key_cols, "u", prev, *shifted)
+    zipped = F.arrays_zip(F.col("u"), F.col("prev"), *[F.col(f"u{k}") for k in range(1, n_max + 1)])
+    rows = t.select(*key_cols, F.explode(zipped).alias("z")).select(*key_cols, "z.*")
     starts = entries.select(F.col("first_unit").alias("u")).distinct()
-    t = t.join(starts, "u", "left_semi")
+    rows = rows.join(starts, "u", "left_semi")
+
+    def free(c):
+        return F.col(c).isNull() | ~F.col(c).rlike(_IS_WORD)
+
     grams = F.array(*[
         F.struct(
             F.concat("u", *[f"u{k}" for k in range(1, n)]).alias("gram"),
             F.lit(n).alias("gn"),
-            F.col(f"free{n}").alias("free_after"),
+            free(f"u{n}").alias("free_after"),
         )
         for n in range(1, n_max + 1)
     ])
-    exploded = t.select(*key_cols, "free_before", F.explode(grams).alias("g")).select(
+    exploded = rows.select(*key_cols, free("prev").alias("free_before"), F.explode(grams).alias("g")).select(
         *key_cols, "free_before", "g.*"
     ).where(F.col("gram").isNotNull())
     joined = exploded.join(entries, (F.col("gram") == F.col("entry")) & (F.col("gn") == F.col("n")))

@@ -327,32 +327,40 @@ def applicant_stacks(applicants: DataFrame, aliases: DataFrame) -> DataFrame:
 def personalized_offers(applicants, core, stacks, company_industries, aliases, k: int = 10) -> DataFrame:
     """Top-k open vacancies per applicant: industry match, then stack overlap.
 
-    Candidates come from two equi-joins, never a cross join: applicant and
-    vacancy technologies joined on technology (counting the overlap), and,
-    per industry, only that industry's k best vacancies by (first_seen desc,
-    vacancy_key): a vacancy that matches on industry alone cannot beat them.
+    Vacancies with the same (industry, stack) score alike for every
+    applicant, so only the k best of such a signature by (first_seen desc,
+    vacancy_key) can ever rank; applicants are joined to signatures on
+    technology, never to every vacancy, and never by a cross join. A vacancy
+    that matches on industry alone cannot beat its industry's k best, so only
+    those are added for industry matches.
     """
-    o = with_industry(open_core(core), company_industries).select(
-        "vacancy_key", "first_seen", F.lower(F.col("industry")).alias("v_industry")
+    o = with_industry(open_core(core), company_industries).join(stacks, "vacancy_key").select(
+        "vacancy_key", "first_seen", F.lower(F.col("industry")).alias("v_industry"), "stack"
+    ).withColumn("sig", F.xxhash64("v_industry", "stack"))
+    best_first = [F.desc("first_seen"), F.asc("vacancy_key")]
+    per_sig = o.withColumn("r", F.row_number().over(Window.partitionBy("sig").orderBy(*best_first))) \
+        .where(F.col("r") <= k).drop("r")
+    sig_tech = per_sig.select("sig", "stack").dropDuplicates(["sig"]).select(
+        "sig", F.explode("stack").alias("technology")
     )
     a_ind = applicants.select("applicant_id", F.lower(F.trim("industry")).alias("a_industry"))
     a_tech = applicant_stacks(applicants, aliases)
-    v_tech = o.select("vacancy_key").join(stacks, "vacancy_key").select(
-        "vacancy_key", F.explode("stack").alias("technology")
-    )
-    overlap = a_tech.join(v_tech, "technology").groupBy("applicant_id", "vacancy_key").agg(
+    sig_overlap = a_tech.join(sig_tech, "technology").groupBy("applicant_id", "sig").agg(
         F.count(F.lit(1)).cast("int").alias("overlap")
     )
-    w_ind = Window.partitionBy("v_industry").orderBy(F.desc("first_seen"), F.asc("vacancy_key"))
-    top_ind = o.where(F.col("v_industry").isNotNull()).withColumn("r", F.row_number().over(w_ind)) \
-        .where(F.col("r") <= k).select("vacancy_key", "v_industry")
+    by_tech = sig_overlap.join(per_sig.select("sig", "vacancy_key"), "sig").select(
+        "applicant_id", "vacancy_key", "overlap"
+    )
+    top_ind = o.where(F.col("v_industry").isNotNull()).withColumn(
+        "r", F.row_number().over(Window.partitionBy("v_industry").orderBy(*best_first))
+    ).where(F.col("r") <= k).select("vacancy_key", "v_industry")
     by_industry = a_ind.where(F.col("a_industry").isNotNull()).join(
         top_ind, F.col("a_industry") == F.col("v_industry")
     ).select("applicant_id", "vacancy_key", F.lit(0).alias("overlap"))
-    cands = overlap.unionByName(by_industry).groupBy("applicant_id", "vacancy_key").agg(
+    cands = by_tech.unionByName(by_industry).groupBy("applicant_id", "vacancy_key").agg(
         F.max("overlap").alias("overlap")
     )
-    c = cands.join(o, "vacancy_key").join(a_ind, "applicant_id")
+    c = cands.join(o.select("vacancy_key", "first_seen", "v_industry"), "vacancy_key").join(a_ind, "applicant_id")
     match = F.coalesce(F.col("a_industry") == F.col("v_industry"), F.lit(False))
     c = c.withColumn("industry_match", match).where(F.col("industry_match") | (F.col("overlap") >= 1))
     w = Window.partitionBy("applicant_id").orderBy(
