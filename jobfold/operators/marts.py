@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from jobfold.functions.dates import load_month
 from jobfold.operators.core import open_core, vacancy_key
+from jobfold.session import materialize
 
 
 def normalized_company(col):
@@ -94,7 +94,7 @@ def top_companies_by_open(core: DataFrame, k: int = 10) -> DataFrame:
 
 
 def technology_demand(core: DataFrame, stacks: DataFrame) -> DataFrame:
-    o = open_core(core).select("vacancy_key", "source")
+    o = materialize(open_core(core).select("vacancy_key", "source"), "open-vacancies")
     n_open = o.count()
     per = (
         o.join(stacks, "vacancy_key")
@@ -204,12 +204,11 @@ def open_closed_by_month(core: DataFrame, levels: DataFrame, directions: DataFra
     dimension combination that has a vacancy; ``rolled`` tells a rolled-up
     NULL from a NULL label.
     """
-    e = enriched_core(core, levels, directions).select(
+    e = materialize(enriched_core(core, levels, directions).select(
         "source", "level_label", "direction", "first_seen", "status", "date_closed"
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    ), "monthly-mart-input")
     span = e.agg(F.min("first_seen")).first()[0], raw.agg(F.max("date_of_download")).first()[0]
     if span[0] is None or span[1] is None:
-        e.unpersist()
         return e.sparkSession.createDataFrame([], OPEN_CLOSED_SCHEMA)
     dims = ["source", "level_label", "direction"]
     month_seq = F.transform(
@@ -334,9 +333,9 @@ def personalized_offers(applicants, core, stacks, company_industries, aliases, k
     that matches on industry alone cannot beat its industry's k best, so only
     those are added for industry matches.
     """
-    o = with_industry(open_core(core), company_industries).join(stacks, "vacancy_key").select(
+    o = materialize(with_industry(open_core(core), company_industries).join(stacks, "vacancy_key").select(
         "vacancy_key", "first_seen", F.lower(F.col("industry")).alias("v_industry"), "stack"
-    ).withColumn("sig", F.xxhash64("v_industry", "stack"))
+    ).withColumn("sig", F.xxhash64("v_industry", "stack")), "open-signatures")
     best_first = [F.desc("first_seen"), F.asc("vacancy_key")]
     per_sig = o.withColumn("r", F.row_number().over(Window.partitionBy("sig").orderBy(*best_first))) \
         .where(F.col("r") <= k).drop("r")

@@ -55,3 +55,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         spark.conf.set("spark.checkpoint.dir", path)
     spark.sparkContext.setCheckpointDir(path)
     return path
+
+
+def materialize(df, name: str):
+    """Write ``df`` to a fresh folder under :func:`shared_dir` and read it back.
+
+    Used where one intermediate result feeds several branches of a plan:
+    it is computed once, and the lineage is cut at shared storage, so a lost
+    executor recomputes from the written files.
+    """
+    path = fresh_dir(df.sparkSession, name)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
