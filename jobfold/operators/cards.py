@@ -260,3 +260,11 @@ SELECT source, day, count(*) AS pages, count(*) FILTER (WHERE delay > 3600) AS l
        max(delay) AS max_delay_s, count(*) FILTER (WHERE is_early) AS early
 FROM s GROUP BY source, day
 """
+
+
+def union_results(*dfs: DataFrame) -> DataFrame:
+    """Bag union by column name; columns a frame lacks are NULL."""
+    out = dfs[0]
+    for df in dfs[1:]:
+        out = out.unionByName(df, allowMissingColumns=True)
+    return out
