@@ -171,3 +171,27 @@ def learned_stack_tagger(spark: SparkSession, data_dir: str) -> DataFrame:
     from jobfold.operators.learned import learn_stack_tags
 
     return learn_stack_tags(_core(spark, data_dir))
+
+
+def search_term_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of what a search term should find the site searches returned.
+
+    For each active term and site: ``matching`` counts open vacancies whose
+    title holds every word of the term (as in term_matches), ``found`` those
+    of them that a listing captured under that term (trimmed, lower-cased)
+    showed, and ``recall`` is found / matching.
+    """
+    from jobfold.operators.extract import listing_cards
+    from jobfold.plans.config import active_terms
+
+    current = R.current_versions(read_table(spark, data_dir, "raw_vacancies"))
+    matches = M.term_matches(active_terms(_table(spark, data_dir, "search_terms")), current).select(
+        "term", "source", "link", F.lower(F.trim(F.regexp_replace("term", r"(?U)\s+", " "))).alias("t")
+    )
+    listed = listing_cards(_table(spark, data_dir, "snapshots")).where(F.col("term").isNotNull()).select(
+        "source", "link", F.lower(F.trim(F.regexp_replace("term", r"(?U)\s+", " "))).alias("t")
+    ).distinct().withColumn("seen", F.lit(True))
+    j = matches.join(listed, ["source", "link", "t"], "left")
+    return j.groupBy("term", "source").agg(
+        F.count(F.lit(1)).alias("matching"), F.count_if(F.col("seen").isNotNull()).alias("found")
+    ).withColumn("recall", F.col("found") / F.col("matching"))
