@@ -24,26 +24,29 @@ def distinct_cards(cards: DataFrame) -> DataFrame:
     return cards.select(*CARD_VALUE_COLUMNS).distinct()
 
 
-def latest_card_per_link(cards: DataFrame, run_id: int | None = None) -> DataFrame:
-    """The last card seen per (source, link), by (captured_at, page_id, card_pos)."""
+def latest_card_per_link(cards: DataFrame, run_id: int | None = None, by: tuple = ()) -> DataFrame:
+    """The last card seen per (source, link), by (captured_at, page_id, card_pos).
+
+    ``by`` adds grouping columns (such as ``run_id``) to the key.
+    """
     if run_id is not None:
         cards = cards.where(F.col("run_id") == F.lit(run_id))
     rest = ("name", "location", "level", "company", "date_text")
-    latest = cards.groupBy("source", "link").agg(
+    latest = cards.groupBy(*by, "source", "link").agg(
         F.max(F.struct("captured_at", "page_id", "card_pos", *rest)).alias("c")
     )
     return latest.select(
-        "source", "link", "c.page_id", "c.card_pos", "c.captured_at", *[f"c.{n}" for n in rest]
+        *by, "source", "link", "c.page_id", "c.card_pos", "c.captured_at", *[f"c.{n}" for n in rest]
     )
 
 
-def latest_detail_per_url(details: DataFrame) -> DataFrame:
+def latest_detail_per_url(details: DataFrame, by: tuple = ()) -> DataFrame:
     """Latest detail capture per (source, url) by (captured_at, page_id)."""
-    latest = details.groupBy("source", "url").agg(
+    latest = details.groupBy(*by, "source", "url").agg(
         F.max(F.struct("captured_at", "page_id", "description", "tags")).alias("d")
     )
     return latest.select(
-        "source", "url", F.col("d.page_id").alias("detail_page_id"),
+        *by, "source", "url", F.col("d.page_id").alias("detail_page_id"),
         F.col("d.captured_at").alias("detail_captured_at"), "d.description", "d.tags",
     )
 

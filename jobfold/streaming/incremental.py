@@ -24,8 +24,10 @@ from pathlib import PurePosixPath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobfold.operators import cards as C
+from jobfold.operators import changes as CH
 from jobfold.operators import extract as X
-from jobfold.plans.loads import read_log, run_changelog, stage, stamp_run
+from jobfold.plans.loads import read_log, run_changelog, stage
 from jobfold.sources.tables import read_table
 from jobfold.streaming.jobs import _run, snapshot_stream
 
@@ -110,15 +112,17 @@ def pending_runs(spark: SparkSession, data_dir: str, work_dir: str, start_after,
     return to_apply, rejected
 
 
-def apply_run(spark: SparkSession, log_path: str, work_dir: str, info, records: DataFrame,
-              details: DataFrame, sites: DataFrame, readable: bool) -> None:
-    """Apply one run to the log exactly once, from its parsed records."""
+def apply_run(spark: SparkSession, log_path: str, work_dir: str, info, batches: DataFrame,
+              records: DataFrame, readable: bool) -> None:
+    """Apply one run to the log exactly once, from the staged batches of all runs."""
     run_id, source = info["run_id"], info["source"]
     out = f"{work_dir}/appended/run_id={run_id}"
     resumed = _complete_folder(spark, out)
     if not resumed:
-        batch, seen = stamp_run(records.where(F.col("run_id") == run_id),
-                                details.where(F.col("run_id") == run_id), sites, info)
+        batch = batches.where(F.col("run_id") == run_id).drop("run_id")
+        seen = records.where(
+            (F.col("run_id") == run_id) & F.col("reason").isNotNull() & F.col("link").isNotNull()
+        ).select("source", "link")
         log_rows = read_log(spark, log_path).where(F.col("source") == source)
         run_changelog(batch, seen, readable, info, log_rows).write.mode("overwrite").parquet(out)
     rows = spark.read.parquet(out)
@@ -151,15 +155,20 @@ def apply_pending(spark: SparkSession, data_dir: str, log_path: str, work_dir: s
         for r in pages.groupBy("run_id").agg(F.count_if(F.col("html").isNotNull()).alias("n")).collect()
     }
     records = stage(X.card_records(pages), "incremental-cards")
-    details = stage(X.detail_records(pages), "incremental-details")
-    sites = read_table(spark, data_dir, "sites")
+    runs = spark.createDataFrame([(r["run_id"], r["run_date"]) for r in to_apply], "run_id long, run_date date")
+    latest = C.latest_card_per_link(X.good_cards(records), by=("run_id",)).join(runs, "run_id")
+    batches = stage(
+        CH.stamp_batch(latest, X.detail_records(pages), read_table(spark, data_dir, "sites"),
+                       F.col("run_date"), None, by=("run_id",)),
+        "incremental-batches",
+    )
     by_source: dict[str, list] = {}
     for r in to_apply:
         by_source.setdefault(r["source"], []).append(r)
 
     def apply_in_order(runs):
         for r in runs:
-            apply_run(spark, log_path, work_dir, r, records, details, sites, readable.get(r["run_id"], False))
+            apply_run(spark, log_path, work_dir, r, batches, records, readable.get(r["run_id"], False))
 
     with ThreadPoolExecutor(max_workers=max(len(by_source), 1)) as pool:
         for f in [pool.submit(apply_in_order, runs) for runs in by_source.values()]:
