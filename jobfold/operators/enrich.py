@@ -121,3 +121,73 @@ def classify_direction(core: DataFrame, rules: DataFrame) -> DataFrame:
         "vacancy_key", F.col("label").alias("direction"),
         F.coalesce("score", F.lit(0)).cast("int").alias("score"),
     )
+
+
+# DuckDB SQL of the enrichment, for the tests. A dictionary entry occurs
+# where the text, padded with a space on both sides, holds it between two
+# non-word characters.
+def _enrich_sql():
+    from jobfold.operators.core import CORE_VACANCIES_SQL
+
+    nonword = r"[^\p{L}\p{N}+#]"
+    template = (
+        "regexp_matches(' ' || @TEXT || ' ', '" + nonword + "' || regexp_escape(@ENTRY) || '"
+        + nonword + "')"
+    )
+
+    def occurs(text, entry):
+        return template.replace("@TEXT", text).replace("@ENTRY", entry)
+
+    stack = f"""
+WITH core AS ({CORE_VACANCIES_SQL}),
+a AS (SELECT DISTINCT lower(trim(alias)) AS alias, technology FROM tech_aliases WHERE trim(alias) <> ''),
+t AS (SELECT vacancy_key,
+             lower(regexp_replace(concat_ws(chr(10), name, tags, description), '\\s+', ' ', 'g')) AS text
+      FROM core),
+hits AS (SELECT DISTINCT t.vacancy_key, a.technology FROM t, a WHERE {occurs("t.text", "a.alias")})
+SELECT c.vacancy_key,
+       coalesce(list_sort(list(h.technology) FILTER (WHERE h.technology IS NOT NULL)), []) AS stack
+FROM core c LEFT JOIN hits h ON c.vacancy_key = h.vacancy_key GROUP BY c.vacancy_key
+"""
+    direction = f"""
+WITH core AS ({CORE_VACANCIES_SQL}),
+r AS (SELECT lower(trim(keyword)) AS kw, label, max(weight) AS weight
+      FROM keyword_rules WHERE kind = 'direction' GROUP BY 1, 2),
+t AS (SELECT vacancy_key, lower(concat_ws(chr(10), name, description)) AS text FROM core),
+s AS (SELECT t.vacancy_key, r.label, CAST(sum(r.weight) AS INTEGER) AS score
+      FROM t, r WHERE {occurs("t.text", "r.kw")} GROUP BY 1, 2),
+b AS (SELECT *, row_number() OVER (PARTITION BY vacancy_key ORDER BY score DESC, label ASC) AS rn FROM s)
+SELECT c.vacancy_key, b.label AS direction, coalesce(b.score, 0) AS score
+FROM core c LEFT JOIN b ON c.vacancy_key = b.vacancy_key AND b.rn = 1
+"""
+    experience = (
+        r"(?:^|[^\p{L}\p{N}+#])от\s*(\d+)\s*(?:год|лет|year)"
+        r"|(?:^|[^\p{L}\p{N}+#.])(\d+)\s*\+\s*(?:год|лет|year)"
+    )
+    level = f"""
+WITH core AS ({CORE_VACANCIES_SQL}),
+r AS (SELECT replace(lower(trim(keyword)), 'ё', 'е') AS kw, label, max(weight) AS weight
+      FROM keyword_rules WHERE kind = 'level' GROUP BY 1, 2),
+t AS (SELECT vacancy_key, 'level' AS basis, replace(lower(level), 'ё', 'е') AS text FROM core
+      UNION ALL SELECT vacancy_key, 'name', replace(lower(name), 'ё', 'е') FROM core),
+s AS (SELECT t.vacancy_key, t.basis, r.label, sum(r.weight) AS score
+      FROM t, r WHERE t.text IS NOT NULL AND {occurs("t.text", "r.kw")} GROUP BY 1, 2, 3),
+b AS (SELECT *, row_number() OVER (PARTITION BY vacancy_key ORDER BY basis = 'level' DESC, score DESC,
+        CASE label WHEN 'senior' THEN 3 WHEN 'middle' THEN 2 WHEN 'junior' THEN 1 ELSE 0 END DESC,
+        label DESC) AS rn FROM s),
+e AS (SELECT vacancy_key, replace(lower(regexp_replace(description, '\\s+', ' ', 'g')), 'ё', 'е') AS d FROM core),
+y AS (SELECT vacancy_key,
+             TRY_CAST(coalesce(nullif(regexp_extract(d, '{experience}', 1), ''),
+                               nullif(regexp_extract(d, '{experience}', 2), '')) AS INTEGER) AS years
+      FROM e)
+SELECT c.vacancy_key,
+       coalesce(b.label, CASE WHEN y.years <= 1 THEN 'junior' WHEN y.years <= 4 THEN 'middle'
+                               WHEN y.years >= 5 THEN 'senior' END) AS level_label,
+       coalesce(b.basis, CASE WHEN y.years IS NOT NULL THEN 'experience' END) AS basis
+FROM core c LEFT JOIN b ON c.vacancy_key = b.vacancy_key AND b.rn = 1
+LEFT JOIN y ON c.vacancy_key = y.vacancy_key
+"""
+    return stack, direction, level
+
+
+VACANCY_STACK_SQL, CLASSIFY_DIRECTION_SQL, CLASSIFY_LEVEL_SQL = _enrich_sql()

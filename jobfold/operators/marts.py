@@ -432,3 +432,35 @@ SELECT industry, vacancies, vacancies * 100.0 / sum(vacancies) OVER () AS percen
     GROUP BY m.industry
 )
 """
+
+
+def _technology_sql():
+    from jobfold.operators.core import CORE_VACANCIES_SQL
+    from jobfold.operators.enrich import CLASSIFY_DIRECTION_SQL, VACANCY_STACK_SQL
+
+    open_stack = f"""
+        SELECT o.vacancy_key, o.source, unnest(s.stack) AS technology
+        FROM ({CORE_VACANCIES_SQL}) o JOIN ({VACANCY_STACK_SQL}) s ON o.vacancy_key = s.vacancy_key
+        WHERE o.status = 'existing'
+    """
+    demand = f"""
+WITH t AS ({open_stack}),
+n AS (SELECT count(*) AS n FROM ({CORE_VACANCIES_SQL}) WHERE status = 'existing'),
+per AS (SELECT technology, count(*) AS open_vacancies, count(DISTINCT source) AS sources FROM t GROUP BY 1)
+SELECT technology, open_vacancies, open_vacancies / (SELECT n FROM n) AS share, sources,
+       CAST(row_number() OVER (ORDER BY open_vacancies DESC, technology ASC) AS INTEGER) AS rank
+FROM per
+"""
+    by_direction = f"""
+WITH t AS ({open_stack}),
+d AS ({CLASSIFY_DIRECTION_SQL}),
+per AS (SELECT d.direction, t.technology, count(*) AS vacancies
+        FROM t JOIN d ON t.vacancy_key = d.vacancy_key WHERE d.direction IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY direction ORDER BY vacancies DESC, technology ASC) AS rank
+      FROM per)
+SELECT direction, CAST(rank AS INTEGER) AS rank, technology, vacancies FROM r WHERE rank <= 5
+"""
+    return demand, by_direction
+
+
+TECHNOLOGY_DEMAND_SQL, TOP_TECHNOLOGIES_BY_DIRECTION_SQL = _technology_sql()

@@ -1,9 +1,11 @@
 """Jobs whose result SQL can state are compared with DuckDB over the same tables."""
 
+import os
+
 import pytest
 
 from conftest import assert_matches_sql
-from jobfold.operators import cards, core, marts, validation, versions
+from jobfold.operators import cards, core, enrich, marts, validation, versions
 from jobfold.plans import capture, config, log
 from jobfold.plans import core as core_plans
 
@@ -26,14 +28,24 @@ CASES = {
     "industry_share": (core_plans.industry_share, marts.INDUSTRY_SHARE_SQL),
     "late_capture_report": (capture.late_capture_report, cards.LATE_CAPTURE_SQL),
     "active_search_terms": (config.active_search_terms, config.ACTIVE_SEARCH_TERMS_SQL),
+    "vacancy_stack": (core_plans.vacancy_stack, enrich.VACANCY_STACK_SQL),
+    "classify_direction": (core_plans.classify_direction, enrich.CLASSIFY_DIRECTION_SQL),
+    "classify_level": (core_plans.classify_level, enrich.CLASSIFY_LEVEL_SQL),
+    "technology_demand": (core_plans.technology_demand, marts.TECHNOLOGY_DEMAND_SQL),
+    "top_technologies_by_direction": (core_plans.top_technologies_by_direction,
+                                      marts.TOP_TECHNOLOGIES_BY_DIRECTION_SQL),
 }
 
 
-@pytest.mark.parametrize("name", sorted(CASES))
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
-def test_matches_sql(spark, name, scale):
-    import os
+# The DuckDB statements for dictionary matching compile one regex per
+# (text, entry) pair, which takes minutes at sf0.01; they run at sf0.001.
+SMALL_ONLY = {"vacancy_stack", "classify_direction", "classify_level", "technology_demand",
+              "top_technologies_by_direction"}
+PAIRS = [(n, s) for n in sorted(CASES) for s in ("sf0.001", "sf0.01") if s == "sf0.001" or n not in SMALL_ONLY]
 
+
+@pytest.mark.parametrize("name,scale", PAIRS)
+def test_matches_sql(spark, name, scale):
     data_dir = f"{os.environ['TEST_DATA_DIR']}/{scale}"
     job, sql = CASES[name]
     assert_matches_sql(job(spark, data_dir), sql, data_dir)
