@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobfold.session import materialize
+
 CARD_VALUE_COLUMNS = ("source", "link", "name", "location", "level", "company", "date_text")
 
 
@@ -179,15 +181,30 @@ def new_vacancies_per_run(cards: DataFrame, capture_runs: DataFrame) -> DataFram
     )
 
 
+SMALL_GROUP = 200
+
+
 def approx_distinct_links(cards: DataFrame, capture_runs: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """HyperLogLog++ estimate of distinct links per (source, run_date).
+    """Distinct links per (source, run_date): a sketch, exact for small groups.
 
-    The sketch has a fixed size per group, so the cost does not grow with the
-    number of links; at rsd 0.005 small groups come out exact in practice.
+    Every group gets a HyperLogLog++ estimate, whose state has a fixed size
+    however many links the group holds. Groups whose estimate is below
+    ``SMALL_GROUP`` are then counted exactly, shuffling only their own links,
+    so small counts are exact while large groups never move their links.
+    The (source, run_date, link) projection is staged once for both passes.
     """
     c = with_run_dates(cards.where(F.col("run_id").isNotNull()), capture_runs)
-    return c.groupBy("source", "run_date").agg(
-        F.approx_count_distinct("link", rsd).cast("long").alias("links_estimate")
+    links = materialize(c.select("source", "run_date", "link"), "run-links")
+    est = links.groupBy("source", "run_date").agg(
+        F.approx_count_distinct("link", rsd).cast("long").alias("estimate")
+    )
+    small = est.where(F.col("estimate") < SMALL_GROUP).select("source", "run_date")
+    exact = (
+        links.join(small, ["source", "run_date"], "left_semi")
+        .groupBy("source", "run_date").agg(F.count_distinct("link").alias("exact"))
+    )
+    return est.join(exact, ["source", "run_date"], "left").select(
+        "source", "run_date", F.coalesce("exact", "estimate").cast("long").alias("links_estimate")
     )
 
 
