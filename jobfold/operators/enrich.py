@@ -93,6 +93,8 @@ def classify_level(core: DataFrame, rules: DataFrame) -> DataFrame:
             )
         ).alias("b")
     )
+    # The experience regex runs only for vacancies that neither level nor
+    # title decided: coalesce evaluates its arguments lazily.
     d = F.translate(F.lower(collapse_ws(F.col("description"))), "ё", "е")
     years = F.coalesce(
         F.nullif(F.regexp_extract(d, _EXPERIENCE, 1), F.lit("")),
@@ -101,7 +103,8 @@ def classify_level(core: DataFrame, rules: DataFrame) -> DataFrame:
     by_years = (
         F.when(years <= 1, "junior").when(years <= 4, "middle").when(years >= 5, "senior")
     )
-    out = core.select("vacancy_key", by_years.alias("years_label")).join(best, "vacancy_key", "left")
+    out = core.select("vacancy_key", "description").join(best, "vacancy_key", "left")
+    out = out.select("vacancy_key", "b", F.when(F.col("b").isNull(), by_years).alias("years_label"))
     label = F.coalesce(F.col("b.label"), F.col("years_label"))
     basis = F.coalesce(F.col("b.basis"), F.when(F.col("years_label").isNotNull(), F.lit("experience")))
     return out.select("vacancy_key", label.alias("level_label"), basis.alias("basis"))

@@ -9,6 +9,7 @@ from jobfold.operators import core as K
 from jobfold.operators import enrich as E
 from jobfold.operators import marts as M
 from jobfold.operators import versions as R
+from jobfold.session import materialize
 from jobfold.sources.tables import read_table
 
 
@@ -20,6 +21,11 @@ def _table(spark, data_dir, name):
     return read_table(spark, data_dir, name)
 
 
+def _core_staged(spark, data_dir):
+    """core_vacancies written once, for plans that read it in several branches."""
+    return materialize(_core(spark, data_dir), "core")
+
+
 def core_vacancies(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current, typed row per vacancy across all sites."""
     return _core(spark, data_dir)
@@ -67,7 +73,7 @@ def top_companies_by_open(spark: SparkSession, data_dir: str, k: int = 10) -> Da
 
 def technology_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open vacancies per technology and its share."""
-    core = _core(spark, data_dir)
+    core = _core_staged(spark, data_dir)
     return M.technology_demand(core, E.vacancy_stack(core, _table(spark, data_dir, "tech_aliases")))
 
 
@@ -85,7 +91,7 @@ def technology_trend_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_technologies_by_direction(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Most demanded technologies per direction."""
-    core = _core(spark, data_dir)
+    core = _core_staged(spark, data_dir)
     stacks = E.vacancy_stack(core, _table(spark, data_dir, "tech_aliases"))
     directions = E.classify_direction(core, _table(spark, data_dir, "keyword_rules"))
     return M.top_technologies_by_direction(core, stacks, directions, k)
@@ -102,7 +108,7 @@ def days_open_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
 def open_closed_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly opened/closed/open mart with rollup subtotals."""
     raw = read_table(spark, data_dir, "raw_vacancies")
-    core = K.core_vacancies(raw)
+    core = materialize(K.core_vacancies(raw), "core")
     rules = _table(spark, data_dir, "keyword_rules")
     return M.open_closed_by_month(core, E.classify_level(core, rules), E.classify_direction(core, rules), raw)
 
@@ -116,7 +122,7 @@ def custom_mart(
     ``where`` is a Column over core columns; by default the sber vacancies.
     """
     raw = read_table(spark, data_dir, "raw_vacancies")
-    core = K.core_vacancies(raw)
+    core = materialize(K.core_vacancies(raw), "core")
     rules = _table(spark, data_dir, "keyword_rules")
     return M.custom_mart(
         core, E.classify_level(core, rules), E.classify_direction(core, rules),
@@ -135,7 +141,7 @@ def term_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def personalized_offers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Top-k open vacancies per applicant by industry match and stack overlap."""
-    core = _core(spark, data_dir)
+    core = _core_staged(spark, data_dir)
     aliases = _table(spark, data_dir, "tech_aliases")
     return M.personalized_offers(
         _table(spark, data_dir, "applicants"), core, E.vacancy_stack(core, aliases),
