@@ -464,3 +464,66 @@ SELECT direction, CAST(rank AS INTEGER) AS rank, technology, vacancies FROM r WH
 
 
 TECHNOLOGY_DEMAND_SQL, TOP_TECHNOLOGIES_BY_DIRECTION_SQL = _technology_sql()
+
+
+def _more_marts_sql():
+    from jobfold.operators.core import CORE_VACANCIES_SQL
+    from jobfold.operators.enrich import CLASSIFY_DIRECTION_SQL, CLASSIFY_LEVEL_SQL, VACANCY_STACK_SQL
+    from jobfold.operators.versions import CURRENT_VERSIONS_SQL, VACANCY_LIFETIMES_SQL
+
+    days_by_level = f"""
+WITH lt AS ({VACANCY_LIFETIMES_SQL}), lv AS ({CLASSIFY_LEVEL_SQL}),
+j AS (SELECT lt.*, lv.level_label FROM lt LEFT JOIN lv ON sha256(lt.source || '/' || lt.link) = lv.vacancy_key)
+SELECT source, level_label, count(*) AS vacancies, count(*) FILTER (WHERE status = 'closed') AS closed,
+       avg(days_open) FILTER (WHERE status = 'closed') AS avg_days_closed,
+       CAST(max(days_open) AS INTEGER) AS max_days_open,
+       avg(days_open) FILTER (WHERE status = 'existing') AS avg_age_open
+FROM j GROUP BY source, level_label
+"""
+    custom = f"""
+WITH c AS ({CORE_VACANCIES_SQL}), lv AS ({CLASSIFY_LEVEL_SQL}), lt AS ({VACANCY_LIFETIMES_SQL}),
+j AS (SELECT c.*, lv.level_label, lt.days_open FROM c
+      LEFT JOIN lv ON c.vacancy_key = lv.vacancy_key
+      LEFT JOIN lt ON c.source = lt.source AND c.link = lt.link)
+SELECT company, level_label, count(*) AS vacancies, count(*) FILTER (WHERE status = 'existing') AS open,
+       count(*) FILTER (WHERE status = 'closed') AS closed, avg(days_open) AS avg_days_open
+FROM j WHERE source = 'sber' GROUP BY company, level_label
+"""
+    open_stack = f"""
+        SELECT o.vacancy_key, s.stack FROM ({CORE_VACANCIES_SQL}) o
+        JOIN ({VACANCY_STACK_SQL}) s ON o.vacancy_key = s.vacancy_key WHERE o.status = 'existing'
+    """
+    cooccurrence = f"""
+WITH s AS ({open_stack}),
+t AS (SELECT vacancy_key, unnest(stack) AS tech FROM s),
+single AS (SELECT tech, count(*) AS n FROM t GROUP BY tech),
+pairs AS (SELECT a.tech AS tech_a, b.tech AS tech_b, count(*) AS together
+          FROM t a JOIN t b ON a.vacancy_key = b.vacancy_key AND a.tech < b.tech GROUP BY 1, 2)
+SELECT p.tech_a, p.tech_b, p.together, p.together / (sa.n + sb.n - p.together) AS jaccard
+FROM pairs p JOIN single sa ON p.tech_a = sa.tech JOIN single sb ON p.tech_b = sb.tech
+"""
+    trend = f"""
+WITH c AS ({CORE_VACANCIES_SQL}), s AS ({VACANCY_STACK_SQL}),
+w AS (SELECT c.vacancy_key, CAST(date_trunc('week', c.first_seen) AS DATE) AS week_start, s.stack
+      FROM c JOIN s ON c.vacancy_key = s.vacancy_key),
+totals AS (SELECT week_start, count(*) AS week_total FROM w GROUP BY 1),
+per AS (SELECT week_start, technology, count(*) AS new_vacancies
+        FROM (SELECT week_start, unnest(stack) AS technology FROM w) GROUP BY 1, 2)
+SELECT per.week_start, per.technology, per.new_vacancies, totals.week_total
+FROM per JOIN totals ON per.week_start = totals.week_start
+"""
+    words = "regexp_extract_all(lower({0}), '[\\p{{L}}\\p{{N}}+#.]+')"
+    matches = f"""
+WITH t AS (SELECT term, list_distinct({words.format("term")}) AS w
+           FROM (SELECT term_pos, trim(regexp_replace(term, '\\s+', ' ', 'g')) AS term,
+                        row_number() OVER (PARTITION BY lower(trim(regexp_replace(term, '\\s+', ' ', 'g')))
+                                           ORDER BY term_pos) AS rn
+                 FROM search_terms WHERE active) WHERE rn = 1),
+v AS (SELECT source, link, name, {words.format("name")} AS w FROM ({CURRENT_VERSIONS_SQL}) WHERE status = 'existing')
+SELECT t.term, v.source, v.link, v.name FROM t, v WHERE len(t.w) > 0 AND list_has_all(v.w, t.w)
+"""
+    return days_by_level, custom, cooccurrence, trend, matches
+
+
+(DAYS_OPEN_BY_LEVEL_SQL, CUSTOM_MART_SBER_SQL, TECHNOLOGY_COOCCURRENCE_SQL, TECHNOLOGY_TREND_WEEKLY_SQL,
+ TERM_MATCHES_SQL) = _more_marts_sql()

@@ -34,13 +34,19 @@ CASES = {
     "technology_demand": (core_plans.technology_demand, marts.TECHNOLOGY_DEMAND_SQL),
     "top_technologies_by_direction": (core_plans.top_technologies_by_direction,
                                       marts.TOP_TECHNOLOGIES_BY_DIRECTION_SQL),
+    "days_open_by_level": (core_plans.days_open_by_level, marts.DAYS_OPEN_BY_LEVEL_SQL),
+    "custom_mart": (core_plans.custom_mart, marts.CUSTOM_MART_SBER_SQL),
+    "technology_cooccurrence": (core_plans.technology_cooccurrence, marts.TECHNOLOGY_COOCCURRENCE_SQL),
+    "technology_trend_weekly": (core_plans.technology_trend_weekly, marts.TECHNOLOGY_TREND_WEEKLY_SQL),
+    "term_matches": (core_plans.term_matches, marts.TERM_MATCHES_SQL),
 }
 
 
 # The DuckDB statements for dictionary matching compile one regex per
 # (text, entry) pair, which takes minutes at sf0.01; they run at sf0.001.
 SMALL_ONLY = {"vacancy_stack", "classify_direction", "classify_level", "technology_demand",
-              "top_technologies_by_direction"}
+              "top_technologies_by_direction", "days_open_by_level", "custom_mart",
+              "technology_cooccurrence", "technology_trend_weekly"}
 PAIRS = [(n, s) for n in sorted(CASES) for s in ("sf0.001", "sf0.01") if s == "sf0.001" or n not in SMALL_ONLY]
 
 
