@@ -197,10 +197,10 @@ def days_open_quantiles(lifetimes: DataFrame) -> DataFrame:
 def open_closed_by_month(core: DataFrame, levels: DataFrame, directions: DataFrame, raw: DataFrame) -> DataFrame:
     """Opened, closed and open-at-end counts per month with rollup subtotals.
 
-    Each vacancy emits a +1 event in its first_seen month and a -1 event in
-    the month it closed; one grouping-sets aggregation counts events at all
-    four rollup levels, and a running sum over months gives open_at_end
-    without expanding vacancies into months. Every month is listed for every
+    Each vacancy emits events (opened, closed, entering and leaving the open
+    count); one grouping-sets aggregation counts them at all four rollup
+    levels, and a running sum over months gives open_at_end without
+    expanding vacancies into months. Every month is listed for every
     dimension combination that has a vacancy; ``rolled`` tells a rolled-up
     NULL from a NULL label.
     """
@@ -216,15 +216,24 @@ def open_closed_by_month(core: DataFrame, levels: DataFrame, directions: DataFra
                    F.expr("interval 1 month")),
         lambda m: load_month(m),
     )
+    # Events per vacancy: opened in its first month (+1 open), closed in the
+    # month of date_closed, and leaving the open count in the month it is
+    # closed by (never before it opened; at once when closed without a date).
+    first_m = load_month(F.col("first_seen"))
+    is_closed = F.col("status") == "closed"
+    close_m = load_month(F.col("date_closed"))
+    leave_m = F.when(close_m.isNull(), first_m).otherwise(F.greatest(first_m, close_m))
     ev = F.array(
-        F.struct(load_month(F.col("first_seen")).alias("month"), F.lit(1).alias("o"), F.lit(0).alias("c")),
-        F.when(F.col("status") == "closed", F.struct(
-            load_month(F.col("date_closed")).alias("month"), F.lit(0).alias("o"), F.lit(1).alias("c"))),
+        F.struct(first_m.alias("month"), F.lit(1).alias("o"), F.lit(0).alias("c"), F.lit(1).alias("d")),
+        F.when(is_closed & close_m.isNotNull(), F.struct(
+            close_m.alias("month"), F.lit(0).alias("o"), F.lit(1).alias("c"), F.lit(0).alias("d"))),
+        F.when(is_closed, F.struct(
+            leave_m.alias("month"), F.lit(0).alias("o"), F.lit(0).alias("c"), F.lit(-1).alias("d"))),
     )
     events = e.select(*dims, F.explode(F.array_compact(ev)).alias("ev")).select(*dims, "ev.*")
     sets = [["month", *dims[:n]] for n in range(len(dims), -1, -1)]
     counted = events.groupingSets(sets, "month", *dims).agg(
-        F.sum("o").alias("opened"), F.sum("c").alias("closed"),
+        F.sum("o").alias("opened"), F.sum("c").alias("closed"), F.sum("d").alias("delta"),
         (F.grouping("level_label") + F.grouping("direction") + F.grouping("source")).alias("rolled"),
     )
     levels_ = F.array(*[
@@ -242,12 +251,13 @@ def open_closed_by_month(core: DataFrame, levels: DataFrame, directions: DataFra
         *[grid[k] for k in keys],
         F.coalesce(counted["opened"], F.lit(0)).alias("opened"),
         F.coalesce(counted["closed"], F.lit(0)).alias("closed"),
+        F.coalesce(counted["delta"], F.lit(0)).alias("delta"),
     )
     w = Window.partitionBy("rolled", *dims).orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
     return g.select(
         F.col("month").cast("int").alias("month"), *dims, F.col("rolled").cast("int").alias("rolled"),
         F.col("opened").cast("long").alias("opened"), F.col("closed").cast("long").alias("closed"),
-        F.sum(F.col("opened") - F.col("closed")).over(w).cast("long").alias("open_at_end"),
+        F.sum("delta").over(w).cast("long").alias("open_at_end"),
     )
 
 
@@ -527,3 +537,42 @@ SELECT t.term, v.source, v.link, v.name FROM t, v WHERE len(t.w) > 0 AND list_ha
 
 (DAYS_OPEN_BY_LEVEL_SQL, CUSTOM_MART_SBER_SQL, TECHNOLOGY_COOCCURRENCE_SQL, TECHNOLOGY_TREND_WEEKLY_SQL,
  TERM_MATCHES_SQL) = _more_marts_sql()
+
+
+def _monthly_sql():
+    from jobfold.operators.core import CORE_VACANCIES_SQL
+    from jobfold.operators.enrich import CLASSIFY_DIRECTION_SQL, CLASSIFY_LEVEL_SQL
+
+    return f"""
+WITH c AS ({CORE_VACANCIES_SQL}), lv AS ({CLASSIFY_LEVEL_SQL}), dr AS ({CLASSIFY_DIRECTION_SQL}),
+e AS (SELECT c.source, lv.level_label, dr.direction, c.first_seen, c.status, c.date_closed
+      FROM c LEFT JOIN lv ON c.vacancy_key = lv.vacancy_key LEFT JOIN dr ON c.vacancy_key = dr.vacancy_key),
+span AS (SELECT date_trunc('month', (SELECT min(first_seen) FROM e)) AS lo,
+                date_trunc('month', (SELECT max(date_of_download) FROM raw_vacancies)) AS hi),
+months AS (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 MONTH)) AS DATE) AS m FROM span),
+lvl AS (SELECT * FROM (VALUES (0), (1), (2), (3)) t(rolled)),
+combos AS (SELECT DISTINCT l.rolled,
+                  CASE WHEN l.rolled <= 2 THEN e.source END AS source,
+                  CASE WHEN l.rolled <= 1 THEN e.level_label END AS level_label,
+                  CASE WHEN l.rolled = 0 THEN e.direction END AS direction
+           FROM e, lvl l),
+grid AS (SELECT combos.*, months.m, last_day(months.m) AS m_end FROM combos, months),
+hits AS (
+    SELECT g.rolled, g.source, g.level_label, g.direction, g.m,
+           count(e.first_seen) FILTER (WHERE date_trunc('month', e.first_seen) = g.m) AS opened,
+           count(e.first_seen) FILTER (WHERE e.status = 'closed' AND date_trunc('month', e.date_closed) = g.m) AS closed,
+           count(e.first_seen) FILTER (WHERE e.first_seen <= g.m_end AND NOT (e.status = 'closed'
+               AND (e.date_closed IS NULL OR e.date_closed <= g.m_end))) AS open_at_end
+    FROM grid g LEFT JOIN e
+      ON (g.rolled > 2 OR e.source IS NOT DISTINCT FROM g.source)
+     AND (g.rolled > 1 OR e.level_label IS NOT DISTINCT FROM g.level_label)
+     AND (g.rolled > 0 OR e.direction IS NOT DISTINCT FROM g.direction)
+    GROUP BY ALL
+)
+SELECT CAST(year(m) * 100 + month(m) AS INTEGER) AS month, source, level_label, direction,
+       CAST(rolled AS INTEGER) AS rolled, opened, closed, open_at_end
+FROM hits
+"""
+
+
+OPEN_CLOSED_BY_MONTH_SQL = _monthly_sql()

@@ -39,6 +39,7 @@ CASES = {
     "technology_cooccurrence": (core_plans.technology_cooccurrence, marts.TECHNOLOGY_COOCCURRENCE_SQL),
     "technology_trend_weekly": (core_plans.technology_trend_weekly, marts.TECHNOLOGY_TREND_WEEKLY_SQL),
     "term_matches": (core_plans.term_matches, marts.TERM_MATCHES_SQL),
+    "open_closed_by_month": (core_plans.open_closed_by_month, marts.OPEN_CLOSED_BY_MONTH_SQL),
 }
 
 
@@ -46,8 +47,9 @@ CASES = {
 # (text, entry) pair, which takes minutes at sf0.01; they run at sf0.001.
 SMALL_ONLY = {"vacancy_stack", "classify_direction", "classify_level", "technology_demand",
               "top_technologies_by_direction", "days_open_by_level", "custom_mart",
-              "technology_cooccurrence", "technology_trend_weekly"}
-PAIRS = [(n, s) for n in sorted(CASES) for s in ("sf0.001", "sf0.01") if s == "sf0.001" or n not in SMALL_ONLY]
+              "technology_cooccurrence", "technology_trend_weekly", "open_closed_by_month"}
+PAIRS = [(n, s) for n in sorted(CASES) for s in ("sf0.001", "sf0.01", "odd")
+         if s == "sf0.001" or n not in SMALL_ONLY]
 
 
 @pytest.mark.parametrize("name,scale", PAIRS)
