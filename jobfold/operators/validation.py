@@ -115,3 +115,30 @@ UNION ALL SELECT source, link, version, 'open_with_close_date', open_with_close_
           WHERE open_with_close_date > 0
 UNION ALL SELECT source, link, version, 'bad_month', bad_month FROM g WHERE bad_month > 0
 """
+
+
+# DuckDB SQL of the snapshot rules, for the tests.
+SNAPSHOT_VALIDATION_SQL = """
+WITH j AS (
+    SELECT s.*, st.source AS site, st.searchable, r.run_id AS r_id, r.source AS r_source, r.run_date
+    FROM snapshots s
+    LEFT JOIN sites st ON s.source = st.source
+    LEFT JOIN capture_runs r ON s.run_id = r.run_id
+),
+rules AS (
+    SELECT page_id, 'unknown_source' AS rule FROM j WHERE site IS NULL
+    UNION ALL SELECT page_id, 'bad_kind' FROM j WHERE kind IS NULL OR kind NOT IN ('listing', 'detail')
+    UNION ALL SELECT page_id, 'no_html' FROM j WHERE html IS NULL
+    UNION ALL SELECT page_id, 'truncated' FROM j
+        WHERE html IS NOT NULL AND lower(right(rtrim(html, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)), 7)) <> '</html>'
+    UNION ALL SELECT page_id, 'term_on_detail' FROM j WHERE kind = 'detail' AND term IS NOT NULL
+    UNION ALL SELECT page_id, 'missing_term' FROM j
+        WHERE kind = 'listing' AND coalesce(searchable, false) AND (term IS NULL OR trim(term) = '')
+    UNION ALL SELECT page_id, 'unknown_run' FROM j
+        WHERE run_id IS NOT NULL AND (r_id IS NULL OR r_source <> source)
+    UNION ALL SELECT page_id, 'arrived_before_capture' FROM j WHERE received_at < captured_at
+    UNION ALL SELECT page_id, 'outside_run_day' FROM j
+        WHERE r_id IS NOT NULL AND abs(datediff('day', CAST(captured_at AS DATE), run_date)) > 1
+)
+SELECT page_id, rule FROM rules
+"""

@@ -40,6 +40,7 @@ CASES = {
     "technology_trend_weekly": (core_plans.technology_trend_weekly, marts.TECHNOLOGY_TREND_WEEKLY_SQL),
     "term_matches": (core_plans.term_matches, marts.TERM_MATCHES_SQL),
     "open_closed_by_month": (core_plans.open_closed_by_month, marts.OPEN_CLOSED_BY_MONTH_SQL),
+    "snapshot_validation": (capture.snapshot_validation, validation.SNAPSHOT_VALIDATION_SQL),
 }
 
 
