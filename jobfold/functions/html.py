@@ -3,8 +3,8 @@
 Captured career-site pages are real-world HTML: unclosed ``p`` and ``li``
 tags, void tags, markup inside scripts and pages cut off mid-way. Spark's
 ``xpath_*`` functions need well-formed XML, so each page is parsed here with
-the standard library's tokenizer and a small tree builder that applies the
-HTML implied-end rules that matter for text (``p``, ``li``, ``a``).
+a regex tokenizer and a small tree builder that applies the HTML implied-end
+rules that matter for text (``p``, ``li``, ``a``).
 
 Only plain Python lives in this module, so it can be shipped to executors by
 value (see :func:`jobfold.operators.extract.card_records`). Everything here
@@ -14,7 +14,7 @@ works on one page at a time; Spark partitions the pages.
 from __future__ import annotations
 
 import re
-from html.parser import HTMLParser
+from html import unescape
 from urllib.parse import urljoin
 
 # Elements that never have children.
@@ -74,9 +74,8 @@ class Element:
                 stack.pop()
 
 
-class _TreeBuilder(HTMLParser):
+class _TreeBuilder:
     def __init__(self):
-        super().__init__(convert_charrefs=True)
         self.root = Element("#document", {}, None)
         self.stack = [self.root]
 
@@ -138,6 +137,63 @@ class _TreeBuilder(HTMLParser):
         self.stack[-1].children.append(data)
 
 
+# One markup token: comment, declaration or processing instruction, end tag,
+# or start tag (attributes may hold '>' inside quotes). A '<' that starts
+# none of these stays in the text.
+_TOKEN = re.compile(
+    r"<!--.*?(?:-->|\Z)"
+    r"|<[!?][^>]*>?"
+    r"|</([A-Za-z][^\s/>]*)[^>]*>"
+    r"|<([A-Za-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
+    re.S,
+)
+_ATTR = re.compile(r"""([^\s=/>"']+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""")
+_RAW_TEXT = ("script", "style")
+_RAW_END = {t: re.compile(rf"</{t}\s*>", re.I) for t in _RAW_TEXT}
+
+
+def _attrs(text):
+    out = []
+    for m in _ATTR.finditer(text):
+        value = m.group(2)
+        if value is not None:
+            if value[:1] in ("'", '"') and value[-1:] == value[:1] and len(value) >= 2:
+                value = value[1:-1]
+            value = unescape(value)
+        out.append((m.group(1).lower(), value))
+    return out
+
+
+def _feed(builder, html: str) -> None:
+    pos, n = 0, len(html)
+    while pos < n:
+        m = _TOKEN.search(html, pos)
+        if m is None:
+            builder.handle_data(unescape(html[pos:]))
+            return
+        if m.start() > pos:
+            builder.handle_data(unescape(html[pos:m.start()]))
+        end_tag, start_tag = m.group(1), m.group(2)
+        pos = m.end()
+        if end_tag is not None:
+            builder.handle_endtag(end_tag.lower())
+        elif start_tag is not None:
+            tag = start_tag.lower()
+            raw = m.group(3)
+            if raw.rstrip().endswith("/") and tag not in _RAW_TEXT:
+                builder.handle_startendtag(tag, _attrs(raw.rstrip()[:-1]))
+                continue
+            builder.handle_starttag(tag, _attrs(raw))
+            if tag in _RAW_TEXT:
+                close = _RAW_END[tag].search(html, pos)
+                stop = close.start() if close else n
+                if stop > pos:
+                    builder.handle_data(html[pos:stop])
+                if close:
+                    builder.handle_endtag(tag)
+                pos = close.end() if close else n
+
+
 def parse(html: str) -> Element:
     """Parse a page into a tree; a page cut short keeps what it holds."""
     builder = _TreeBuilder()
@@ -145,11 +201,7 @@ def parse(html: str) -> Element:
     if cut > html.rfind(">") and _TAG_START.match(html, cut):
         # The page ends inside a tag: a browser drops that tag at end of input.
         html = html[:cut]
-    try:
-        builder.feed(html)
-        builder.close()
-    except Exception:
-        pass
+    _feed(builder, html)
     return builder.root
 
 
