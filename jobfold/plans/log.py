@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from jobfold.operators.extract import listing_cards
 
 from jobfold.operators import marts as M
 from jobfold.operators import validation as V
 from jobfold.operators import versions as R
+from jobfold.session import materialize
 from jobfold.sources.tables import read_table
 
 
@@ -75,3 +79,37 @@ def vacancies_per_source(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_log_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Broken versioning and bad values per vacancy version and rule."""
     return V.raw_log_validation(_raw(spark, data_dir))
+
+
+def stale_open_vacancies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open vacancies that their site's latest complete capture did not list.
+
+    A complete run lists every open vacancy of its site, so an open vacancy
+    missing from the latest complete run is a candidate to close. Columns:
+    source, link, last_listed_at (latest card of the link in any capture, or
+    NULL), last_complete_run_date, days_unlisted (from the last listing, or
+    from the vacancy's last load when never listed, to that run date).
+    """
+    current = R.current_versions(_raw(spark, data_dir)).where(F.col("status") == "existing")
+    runs = read_table(spark, data_dir, "capture_runs").where(F.col("complete"))
+    last_run = runs.groupBy("source").agg(F.max(F.struct("run_date", "run_id")).alias("r")).select(
+        "source", F.col("r.run_date").alias("last_complete_run_date"), F.col("r.run_id").alias("last_run_id")
+    )
+    cards = materialize(
+        listing_cards(read_table(spark, data_dir, "snapshots")).select("source", "link", "run_id", "captured_at"),
+        "listed-links",
+    )
+    listed = cards.groupBy("source", "link").agg(F.max("captured_at").alias("last_listed_at"))
+    in_last = cards.join(last_run, (cards.source == last_run.source) & (cards.run_id == last_run.last_run_id)) \
+        .select(cards.source, cards.link).distinct()
+    out = (
+        current.select("source", "link", "date_of_download")
+        .join(last_run, "source")
+        .join(in_last, ["source", "link"], "left_anti")
+        .join(listed, ["source", "link"], "left")
+    )
+    since = F.coalesce(F.to_date("last_listed_at"), F.col("date_of_download"))
+    return out.select(
+        "source", "link", "last_listed_at", "last_complete_run_date",
+        F.datediff("last_complete_run_date", since).alias("days_unlisted"),
+    )
