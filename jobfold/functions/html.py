@@ -305,6 +305,8 @@ def resolve(page_url, href):
         return href
     if page_url is None:
         return href
+    if href == "":
+        return page_url.split("#", 1)[0]
     return urljoin(page_url, href)
 
 
