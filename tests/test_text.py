@@ -1,6 +1,5 @@
 """Description cleaning and dictionary matching on small hand-made rows."""
 
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
