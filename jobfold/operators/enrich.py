@@ -194,3 +194,32 @@ LEFT JOIN y ON c.vacancy_key = y.vacancy_key
 
 
 VACANCY_STACK_SQL, CLASSIFY_DIRECTION_SQL, CLASSIFY_LEVEL_SQL = _enrich_sql()
+
+
+def _clean_sql():
+    from jobfold.operators.core import CORE_VACANCIES_SQL
+
+    # Unicode white space, as Java's (?U)\s matches it.
+    ws = r"[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+    line = (
+        "trim(regexp_replace(regexp_replace(regexp_replace(part, '[\\p{Cc}\\p{Cf}]', '', 'g'), "
+        f"'^(?:{ws}*[•·\\-–—*])+{ws}*', ''), '{ws}+', ' ', 'g'))"
+    )
+    return f"""
+WITH c AS ({CORE_VACANCIES_SQL}),
+parts AS (
+    SELECT vacancy_key, unnest(string_split_regex(description, '\\r\\n|\\r|\\n')) AS part,
+           generate_subscripts(string_split_regex(description, '\\r\\n|\\r|\\n'), 1) AS pos
+    FROM c WHERE description IS NOT NULL
+),
+lines AS (SELECT vacancy_key, pos, {line} AS line FROM parts),
+kept AS (
+    SELECT *, row_number() OVER (PARTITION BY vacancy_key, line ORDER BY pos) AS rn
+    FROM lines WHERE line <> ''
+),
+joined AS (SELECT vacancy_key, string_agg(line, chr(10) ORDER BY pos) AS d FROM kept WHERE rn = 1 GROUP BY 1)
+SELECT c.vacancy_key, j.d AS description_clean FROM c LEFT JOIN joined j ON c.vacancy_key = j.vacancy_key
+"""
+
+
+CLEAN_DESCRIPTION_SQL = _clean_sql()

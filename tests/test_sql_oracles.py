@@ -41,6 +41,7 @@ CASES = {
     "term_matches": (core_plans.term_matches, marts.TERM_MATCHES_SQL),
     "open_closed_by_month": (core_plans.open_closed_by_month, marts.OPEN_CLOSED_BY_MONTH_SQL),
     "snapshot_validation": (capture.snapshot_validation, validation.SNAPSHOT_VALIDATION_SQL),
+    "clean_description": (core_plans.clean_description, enrich.CLEAN_DESCRIPTION_SQL),
 }
 
 
