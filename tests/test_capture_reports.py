@@ -100,3 +100,38 @@ def test_recaptures_terms_and_locations(spark, data):
         locations[(c.source, c.location)].add(c.link)
     assert {tuple(r) for r in capture.vacancies_per_location(spark, data["dir"]).collect()} == {
         (s, loc, len(v)) for (s, loc), v in locations.items()}
+
+
+def test_run_coverage_and_hits(spark, data):
+    snaps = {s.page_id: s for s in data["snaps"]}
+    html = spark.read.parquet(f"{data['dir']}/snapshots.parquet").select("page_id", "html").collect()
+    broken = {r.page_id for r in html if r.html is None or not r.html.rstrip(" \t\n\r\f\v").lower().endswith("</html>")}
+    cov = defaultdict(lambda: [0, 0, 0, 0, 0])
+    for s in data["snaps"]:
+        if s.run_id is not None:
+            cov[s.run_id][0 if s.kind == "listing" else 1] += s.kind in ("listing", "detail")
+            cov[s.run_id][2] += s.page_id in broken
+    for c in data["records"]:
+        if c.run_id is not None and c.card_pos is not None:
+            cov[c.run_id][3 if c.reason is None else 4] += 1
+    want = set()
+    for r in data["runs"]:
+        lp, dp, bp, cards, bad = cov.get(r.run_id, [0, 0, 0, 0, 0])
+        dur = None if r.finished_at is None else int((r.finished_at - r.started_at).total_seconds() // 1)
+        want.add((r.run_id, r.source, r.run_date, r.complete, lp, dp, bp, cards, bad, dur))
+    assert {tuple(x) for x in capture.capture_run_coverage(spark, data["dir"]).collect()} == want
+
+    hits = defaultdict(lambda: [0, 0, 0])
+
+    def key(source, run_id, term):
+        return (source, run_id, None if source == "tinkoff" or term is None else term.strip(" ").lower())
+
+    for s in data["snaps"]:
+        if s.kind == "listing":
+            hits[key(s.source, s.run_id, s.term)][0] += 1
+    for c in data["records"]:
+        if c.card_pos is not None:
+            hits[key(c.source, c.run_id, c.term)][1 if c.reason is None else 2] += 1
+    want = {k + tuple(v) for k, v in hits.items() if v[0] > 0}
+    assert {tuple(x) for x in capture.hits_per_term(spark, data["dir"]).collect()} == want
+    assert all(snaps[c.page_id].kind == "listing" for c in data["records"])
