@@ -17,7 +17,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobfold.llm.components import connected_components
@@ -100,10 +100,12 @@ def fingerprint_links(fingerprints: DataFrame, radius: int, fingerprint: str = "
     that are. ``fingerprints`` holds each value once.
     """
     value = F.col(fingerprint)
-    variants = F.concat(*[
-        F.transform(F.array(*map(F.lit, flips)), lambda flip, kept=kept: value.bitwiseAND(F.lit(kept)).bitwiseXOR(flip))
-        for kept, flips in _balls(radius)
-    ])
+
+    def ball(kept: int, flips: list[int]) -> Column:
+        centre = value.bitwiseAND(F.lit(kept))
+        return F.transform(F.array(*map(F.lit, flips)), lambda flip: centre.bitwiseXOR(flip))
+
+    variants = F.concat(*[ball(*b) for b in _balls(radius)])
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows(a, b):
