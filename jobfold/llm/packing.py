@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobfold.llm.tables import number_rows, read
+from jobfold.llm.tables import number_rows, read, some_at_a_time
 from jobfold.llm.tokens import packed_ids, special_tokens, tokenizer_file
 from jobfold.session import materialize
 
@@ -30,7 +30,7 @@ END_OF_TEXT = 1
 #: The plan with the fewest sequences is taken.
 GROUPINGS = ((48, 1 / 4), (192, 1 / 4), (192, 1 / 3), (48, 1 / 2))
 #: Words whose ids a task remembers.
-REMEMBERED_WORDS = 1 << 19
+REMEMBERED_WORDS = 1 << 20
 
 
 @dataclass
@@ -186,17 +186,16 @@ def _remembered(model: str) -> dict[bytes, bytes]:
     return {}
 
 
-def text_ids(texts: list[str | None], model: str) -> list[bytes]:
+def text_ids(texts: list[str], model: str) -> list[bytes]:
     """Packed ids of texts under a tokenizer that drops white space; each new word is encoded once."""
     known, special = _remembered(model), special_tokens(model)
-    whole = {i: t for i, t in enumerate(texts) if t and any(s in t for s in special)}
-    split = [[] if i in whole else (t or "").encode().split() for i, t in enumerate(texts)]
-    new = list({w for words in split for w in words if w not in known})
-    if len(known) + len(new) > REMEMBERED_WORDS:
+    split = [None if any(s in t for s in special) else t.encode().split() for t in texts]
+    words = {w for words in split if words for w in words}
+    if len(known) > REMEMBERED_WORDS:
         known.clear()
-        new = list({w for words in split for w in words})
+    new = list(words - known.keys())
     known.update(zip(new, packed_ids(model, [w.decode() for w in new])))
-    return [packed_ids(model, [whole[i]])[0] if i in whole else b"".join(map(known.__getitem__, words)) for i, words in enumerate(split)]
+    return [packed_ids(model, [text])[0] if words is None else b"".join(map(known.__getitem__, words)) for text, words in zip(texts, split)]
 
 
 def token_pieces(docs: DataFrame, model: str, key: str = "doc_id", text: str = "text", size: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -210,7 +209,7 @@ def token_pieces(docs: DataFrame, model: str, key: str = "doc_id", text: str = "
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for i, ids in enumerate(text_ids(batch.column(1).to_pylist(), model)):
+            for i, ids in enumerate(ids for texts in some_at_a_time(batch.column(1)) for ids in text_ids(texts, model)):
                 ids += end
                 for piece, start in enumerate(range(0, len(ids), 4 * size)):
                     part = ids[start : start + 4 * size]
