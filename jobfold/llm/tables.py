@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,3 +39,16 @@ def id_remainder(key: str, divisor: int) -> Column:
 
 def read(spark, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
+
+
+def some_at_a_time(texts: pa.Array, chars: int = 1 << 21) -> Iterator[list[str]]:
+    """The texts of an array, in lists of about ``chars`` characters; a missing text is empty."""
+    held, size = [], 0
+    for text in texts:
+        held.append(text.as_py() or "")
+        size += len(held[-1])
+        if size >= chars:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held

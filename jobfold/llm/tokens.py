@@ -15,23 +15,27 @@ import json
 import os
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from jobfold.llm.tables import read
+from jobfold.llm.tables import read, some_at_a_time
 from jobfold.session import materialize
 
 WORD = re.compile(r"\s*\S+|\s+")
+SPACES = re.compile(r"\s\s")
 #: Most words in the table, and most characters of a word in it.
-TABLE_WORDS = 1 << 18
+TABLE_WORDS = 1 << 17
 TABLE_WORD_CHARS = 48
 #: A task hands on its counts when it holds this many distinct words.
-COUNTED_WORDS = 1 << 19
+COUNTED_WORDS = 1 << 17
+#: Rarer words that a task remembers beside the table.
+REMEMBERED_WORDS = 1 << 16
 
 
 @lru_cache(maxsize=4)
@@ -58,6 +62,18 @@ def packed_ids(model: str, words: list[str]) -> list[bytes]:
     return [_packed(e.ids) for e in _tokenizer(model).encode_batch(words, add_special_tokens=False)]
 
 
+def split_words(text: str) -> list[str]:
+    """The words of a text, each with all white space before it; white space at the end stands alone."""
+    if SPACES.search(text):
+        return WORD.findall(text)
+    words: list[str] = []
+    for number, line in enumerate(text.split("\n")):
+        first, *rest = line.split(" ")
+        words.append("\n" + first if number else first)
+        words += [" " + word for word in rest]
+    return words if words[0] else words[1:]
+
+
 def word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     """``word, n`` over all texts; words longer than the table takes are left out."""
 
@@ -70,7 +86,7 @@ def word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
 
         for batch in batches:
             for value in batch.column(0):
-                found.update(WORD.findall(value.as_py() or ""))
+                found.update(split_words(value.as_py() or ""))
                 if len(found) > COUNTED_WORDS:
                     yield rows()
                     found.clear()
@@ -114,22 +130,41 @@ def encode(docs: DataFrame, model: str, text: str = "text", ids: str = "token_id
     """
     table = docs.sparkSession.sparkContext.broadcast(word_table(docs, model, text))
 
-    @F.arrow_udf("binary")
-    def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known, special = table.value, special_tokens(model)
-        for batch in batches:
-            texts = [t or "" for t in batch.to_pylist()]
-            whole = {i for i, t in enumerate(texts) if any(s in t for s in special)}
-            split = [[] if i in whole else WORD.findall(t) for i, t in enumerate(texts)]
-            rare = list({w for words in split for w in words if w not in known})
-            near = dict(zip(rare, packed_ids(model, rare)))
-            find = lambda w: known.get(w) or near[w]
-            yield pa.array(
-                [packed_ids(model, [t])[0] if i in whole else b"".join(map(find, words)) for i, (t, words) in enumerate(zip(texts, split))],
+    def start() -> Callable[[list[str]], pa.Array]:
+        special, known = special_tokens(model), dict(table.value)
+        most = len(known) + REMEMBERED_WORDS
+
+        def token_ids(texts: list[str]) -> pa.Array:
+            if len(known) > most:
+                known.clear()
+                known.update(table.value)
+            split = [None if any(s in t for s in special) else split_words(t) for t in texts]
+            new = list({w for words in split if words for w in words} - known.keys())
+            known.update(zip(new, packed_ids(model, new)))
+            return pa.array(
+                [packed_ids(model, [text])[0] if words is None else b"".join(map(known.__getitem__, words)) for text, words in zip(texts, split)],
                 pa.binary(),
             )
 
-    return docs.withColumn(ids, token_ids(F.col(text)))
+        return token_ids
+
+    return _with_column(docs, text, ids, T.BinaryType(), start)
+
+
+def _with_column(docs: DataFrame, source: str, name: str, kind: T.DataType, start: Callable[[], Callable[[list], pa.Array]]) -> DataFrame:
+    """Add column ``name`` made from ``source``, a few texts at a time; ``start`` is called once in each task."""
+    docs = docs.drop(name)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        make = start()
+        for batch in batches:
+            at = 0
+            for values in some_at_a_time(batch.column(batch.schema.get_field_index(source))):
+                part = batch.slice(at, len(values))
+                yield pa.RecordBatch.from_arrays([*part.columns, make(values)], [*batch.schema.names, name])
+                at += len(values)
+
+    return docs.mapInArrow(add, T.StructType([*docs.schema.fields, T.StructField(name, kind)]))
 
 
 def _pieces(model: str) -> list[bytes]:
@@ -151,20 +186,21 @@ def decode(docs: DataFrame, model: str, ids: str = "token_ids", text: str = "dec
     """
     pieces = docs.sparkSession.sparkContext.broadcast(_pieces(model))
 
-    @F.arrow_udf("string")
-    def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def start() -> Callable[[list[bytes]], pa.Array]:
         table = pa.array([*pieces.value, b""], pa.binary())
-        for batch in batches:
+
+        def decoded(packed: list[bytes]) -> pa.Array:
             texts = []
-            for value in batch:
-                found = np.minimum(np.frombuffer(value.as_py() or b"", "<u4"), len(table) - 1)
-                joined = table.take(pa.array(found))
+            for value in packed:
+                joined = table.take(pa.array(np.minimum(np.frombuffer(value or b"", "<u4"), len(table) - 1)))
                 # Pieces taken in order lie end to end in one buffer.
                 data = joined.buffers()[2]
                 texts.append(data.to_pybytes().decode("utf-8", "replace") if data else "")
-            yield pa.array(texts, pa.string())
+            return pa.array(texts, pa.string())
+
+        return decoded
 
-    return docs.withColumn(text, decoded(F.col(ids)))
+    return _with_column(docs, ids, text, T.StringType(), start)
 
 
 def tokenizer_file(name: str) -> str:
