@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import re
 from html import unescape
+from html.entities import html5
 from urllib.parse import urljoin
 
 # Elements that never have children.
@@ -152,6 +153,17 @@ _RAW_TEXT = ("script", "style")
 _RAW_END = {t: re.compile(rf"</{t}\s*>", re.I) for t in _RAW_TEXT}
 
 
+_REFERENCE = re.compile(r"&(?:([A-Za-z][A-Za-z0-9]*)([;=]?)|#[0-9xX][0-9A-Fa-f]*;?)")
+
+
+def _attr_reference(m) -> str:
+    """In an attribute, a name without ``;`` that runs on or meets ``=`` is plain text."""
+    name, end = m.groups()
+    if name and (end == "=" or name + (end or "") not in html5):
+        return m.group()
+    return unescape(m.group())
+
+
 def _attrs(text):
     out = []
     for m in _ATTR.finditer(text):
@@ -159,7 +171,7 @@ def _attrs(text):
         if value is not None:
             if value[:1] in ("'", '"') and value[-1:] == value[:1] and len(value) >= 2:
                 value = value[1:-1]
-            value = unescape(value)
+            value = _REFERENCE.sub(_attr_reference, value)
         out.append((m.group(1).lower(), value))
     return out
 
@@ -206,16 +218,18 @@ def parse(html: str) -> Element:
 
 
 def _text_parts(el, out, breaks):
-    for node in el.children:
+    # A stack of its own: broken pages nest deeper than Python may call.
+    waiting = list(reversed(el.children))
+    while waiting:
+        node = waiting.pop()
         if isinstance(node, str):
             out.append(node)
         elif node.tag not in HIDDEN:
             block = node.tag in LINE_BREAKING
             if block:
                 out.append(breaks)
-            _text_parts(node, out, breaks)
-            if block:
-                out.append(breaks)
+                waiting.append(breaks)
+            waiting.extend(reversed(node.children))
 
 
 def inline_text(el) -> str | None:

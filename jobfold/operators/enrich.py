@@ -68,7 +68,7 @@ def _scores(texts: DataFrame, key_cols, entries: DataFrame) -> DataFrame:
 
 
 _EXPERIENCE = (
-    r"(?U)(?:(?<![\p{L}\p{N}+#])от\s*(\d+)|(?<![\p{L}\p{N}+#.])(\d+)\s*\+)\s*(?:год|лет|year)"
+    r"(?U)(?:(?<![\p{L}\p{N}+#])от\s*(\d+)|(?<![\p{L}\p{N}+#.])(\d+)\s*\+)\s*(?:года?|лет|year)(?![\p{L}\p{N}+#])"
 )
 
 
@@ -99,7 +99,7 @@ def classify_level(core: DataFrame, rules: DataFrame) -> DataFrame:
     years = F.coalesce(
         F.nullif(F.regexp_extract(d, _EXPERIENCE, 1), F.lit("")),
         F.nullif(F.regexp_extract(d, _EXPERIENCE, 2), F.lit("")),
-    ).cast("int")
+    ).try_cast("bigint")
     by_years = (
         F.when(years <= 1, "junior").when(years <= 4, "middle").when(years >= 5, "senior")
     )
@@ -164,8 +164,8 @@ SELECT c.vacancy_key, b.label AS direction, coalesce(b.score, 0) AS score
 FROM core c LEFT JOIN b ON c.vacancy_key = b.vacancy_key AND b.rn = 1
 """
     experience = (
-        r"(?:^|[^\p{L}\p{N}+#])от\s*(\d+)\s*(?:год|лет|year)"
-        r"|(?:^|[^\p{L}\p{N}+#.])(\d+)\s*\+\s*(?:год|лет|year)"
+        r"(?:^|[^\p{L}\p{N}+#])от\s*(\d+)\s*(?:года?|лет|year)(?:[^\p{L}\p{N}+#]|$)"
+        r"|(?:^|[^\p{L}\p{N}+#.])(\d+)\s*\+\s*(?:года?|лет|year)(?:[^\p{L}\p{N}+#]|$)"
     )
     level = f"""
 WITH core AS ({CORE_VACANCIES_SQL}),

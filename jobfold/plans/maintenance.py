@@ -63,7 +63,7 @@ def _bucket(col="vacancy_key"):
 
 def write_core(core: DataFrame, path: str) -> None:
     """Write a core table bucketed by key hash (``bucket=<n>`` folders)."""
-    core.withColumn("bucket", _bucket()).write.mode("overwrite").partitionBy("bucket").parquet(path)
+    core.withColumn("bucket", _bucket()).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("bucket").parquet(path)
 
 
 def upsert_core(spark: SparkSession, core_path: str, fresh: DataFrame) -> DataFrame:

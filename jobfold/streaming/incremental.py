@@ -2,10 +2,9 @@
 
 The stream stages every micro-batch's run pages under ``work_dir`` (one
 folder per batch id, overwritten on replay). Runs are applied in
-``(run_date, run_id)`` order once their pages are in: during the stream for
-runs finished longer ago than ``lateness`` before the newest arrival, and for
-all remaining runs when the available input has been drained. Applying a run
-appends its changelog, computed against the log as it then stands.
+``(run_date, run_id)`` order once the caller says that all their pages are in.
+The runs to apply are marked under ``planned`` first, and a restart finishes
+them. Applying a run appends its changelog, computed against the log as it then stands.
 
 Restarts are safe: each run's changelog is written to
 ``appended/run_id=<r>`` before it is appended, the append is skipped when the
@@ -78,14 +77,10 @@ def _mark(spark: SparkSession, work_dir: str, kind: str, info) -> None:
     _touch(spark, f"{work_dir}/{kind}/{info['run_date'].isoformat()}_{info['run_id']}")
 
 
-def pending_runs(spark: SparkSession, data_dir: str, work_dir: str, start_after, high_water=None,
-                 lateness=dt.timedelta(days=30)):
-    """Runs to apply now, in (run_date, run_id) order, and runs to reject.
+def pending_runs(spark: SparkSession, data_dir: str, work_dir: str, start_after):
+    """Runs to apply, in (run_date, run_id) order, and runs to reject.
 
-    Only a ready prefix of the ordered runs is applied: a run whose pages may
-    still arrive (not finished ``lateness`` before the newest arrival) holds
-    back every later run, so runs are never applied out of order. With
-    ``high_water`` None the input is drained and every run is ready. A run
+    All pages that have arrived are staged and none is still to come. A run
     no later than the last applied one, or not after ``start_after`` (the
     log's last load date when the stream began), is rejected.
     """
@@ -94,6 +89,7 @@ def pending_runs(spark: SparkSession, data_dir: str, work_dir: str, start_after,
         return [], []
     applied = applied_runs(spark, work_dir)
     done = {run_id for _, run_id in applied}
+    planned = {int(name.split("_")[1]) for name in _names(spark, f"{work_dir}/planned")}
     last = applied[-1] if applied else None
     runs = read_table(spark, data_dir, "capture_runs").join(
         staged.select("run_id").distinct(), "run_id", "left_semi"
@@ -102,12 +98,15 @@ def pending_runs(spark: SparkSession, data_dir: str, work_dir: str, start_after,
     for r in runs:
         if r["run_id"] in done:
             continue
+        if r["run_id"] in planned:
+            # Sites are applied side by side, so a stop leaves runs of one site
+            # that are older than the last one applied to another.
+            to_apply.append(r)
+            continue
         key = (r["run_date"], r["run_id"])
         if (start_after is not None and r["run_date"] <= start_after) or (last is not None and key <= last):
             rejected.append(r)
             continue
-        if high_water is not None and (r["finished_at"] is None or r["finished_at"] + lateness > high_water):
-            break
         to_apply.append(r)
     return to_apply, rejected
 
@@ -139,15 +138,16 @@ def apply_run(spark: SparkSession, log_path: str, work_dir: str, info, batches:
     log.info("applied capture run %s of %s", run_id, source)
 
 
-def apply_pending(spark: SparkSession, data_dir: str, log_path: str, work_dir: str, start_after,
-                  high_water=None) -> None:
-    """Apply every run that is ready; pages of all of them are parsed in one pass."""
-    to_apply, rejected = pending_runs(spark, data_dir, work_dir, start_after, high_water)
+def apply_pending(spark: SparkSession, data_dir: str, log_path: str, work_dir: str, start_after) -> None:
+    """Apply every run that is waiting; pages of all of them are parsed in one pass."""
+    to_apply, rejected = pending_runs(spark, data_dir, work_dir, start_after)
     for r in rejected:
         log.warning("rejected capture run %s of %s: not after the last applied run", r["run_id"], r["run_date"])
         _mark(spark, work_dir, "rejected", r)
     if not to_apply:
         return
+    for r in to_apply:
+        _mark(spark, work_dir, "planned", r)
     ids = [r["run_id"] for r in to_apply]
     pages = spark.read.parquet(f"{work_dir}/pages").drop("batch_id").where(F.col("run_id").isin(ids))
     readable = {
@@ -182,9 +182,8 @@ def incremental_capture_load(spark: SparkSession, arrival_dir: str, data_dir: st
 
     ``data_dir`` supplies capture_runs and sites; captured pages come from
     the stream over ``arrival_dir``. Ad-hoc pages (NULL run_id) are ignored.
-    When ``input_complete`` is false more pages may still arrive, so after
-    the available input only runs past the lateness bound are applied; the
-    rest wait for the next start.
+    Pages are staged as they arrive, however late. ``input_complete`` says that
+    all pages of the captured runs are in; until a start says so, runs wait.
     """
     start_after = read_log(spark, log_path).agg(F.max("date_of_download")).first()[0]
     marker = _read_or_none(spark, f"{work_dir}/start")
@@ -198,9 +197,6 @@ def incremental_capture_load(spark: SparkSession, arrival_dir: str, data_dir: st
         batch.write.mode("overwrite").parquet(f"{work_dir}/pages/batch_id={batch_id}")
         bad = X.quarantined(X.card_records(batch.where(F.col("kind") == "listing")))
         bad.write.mode("overwrite").parquet(f"{work_dir}/quarantine/batch_id={batch_id}")
-        high_water = batch.agg(F.max("received_at")).first()[0]
-        if high_water is not None:
-            apply_pending(spark, data_dir, log_path, work_dir, start_after, high_water)
 
     pages = snapshot_stream(spark, arrival_dir, files_per_trigger).where(F.col("run_id").isNotNull())
     _run(pages.writeStream.foreachBatch(on_batch), checkpoint)

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from conftest import assert_matches_sql
+from tests.oracle import assert_matches_sql
 from jobfold.operators import cards, core, enrich, marts, validation, versions
 from jobfold.plans import capture, config, log
 from jobfold.plans import core as core_plans
