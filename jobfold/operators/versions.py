@@ -90,6 +90,25 @@ def current_versions(raw: DataFrame) -> DataFrame:
     return current_rows(vacancy_summary(version_summary(raw)))
 
 
+def repaired_log(raw: DataFrame) -> DataFrame:
+    """The log with one +1 row per version and one cancel row for each version but the current one.
+
+    Replays, conflicting rows and cancel rows of unknown versions go, missing
+    cancel rows are added, and ``load_month`` follows the download date.
+    Current versions and history stay as they were.
+    """
+    v = version_summary(raw).where(F.col("plus") > 0)
+    top = F.max(F.when(F.col("survives"), F.col("version"))).over(Window.partitionBy("source", "link"))
+    signs = F.when(F.col("version") == top, F.array(F.lit(1))).otherwise(F.array(F.lit(1), F.lit(-1))).cast("array<tinyint>")
+    rows = v.withColumn("signs", signs).select("source", "link", "version", *_unpack_row("row"), "signs")
+    day = F.col("date_of_download")
+    return (
+        rows.withColumn("load_month", (F.year(day) * 100 + F.month(day)).cast("int"))
+        .withColumn("sign", F.explode("signs"))
+        .select(*RAW_COLUMNS)
+    )
+
+
 def scd2_history(raw: DataFrame) -> DataFrame:
     """One row per version with a +1 row, with validity dates.
 

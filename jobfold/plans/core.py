@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from jobfold.operators import core as K
 from jobfold.operators import enrich as E
 from jobfold.operators import marts as M
+from jobfold.operators import salaries as S
 from jobfold.operators import versions as R
-from jobfold.session import materialize
+from jobfold.operators.search import best_matches, word_index
+from jobfold.session import fresh_dir, materialize
+from jobfold.sinks.tables import replace_table
 from jobfold.sources.tables import read_table
 
 
@@ -131,6 +134,31 @@ def custom_mart(
     )
 
 
+def salary_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lower and upper monthly pay and currency of every captured salary text."""
+    captures = S.with_bounds(_table(spark, data_dir, "salary_captures"))
+    return captures.select("capture_id", "salary_from", "salary_to", "currency")
+
+
+def salary_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What open vacancies pay, by direction and seniority."""
+    core = _core_staged(spark, data_dir).where(F.col("status") == "existing")
+    rules = _table(spark, data_dir, "keyword_rules")
+    return S.salary_mart(core, E.classify_level(core, rules), E.classify_direction(core, rules), _table(spark, data_dir, "salary_captures"))
+
+
+def vacancy_search(spark: SparkSession, data_dir: str, k: int = 20, index_root: str | None = None) -> DataFrame:
+    """The ``k`` open vacancies that match each active search term best.
+
+    The word index is written as a table at ``index_root``, for later searches to read.
+    """
+    from jobfold.plans.config import active_terms
+
+    index = word_index(K.open_core(_core(spark, data_dir)))
+    folder = replace_table(index, index_root or fresh_dir(spark, "word-index"))
+    return best_matches(spark.read.parquet(folder), active_terms(_table(spark, data_dir, "search_terms")), k)
+
+
 def term_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current open vacancies whose title holds every word of a search term."""
     from jobfold.plans.config import active_terms

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,33 +12,30 @@ from jobfold.operators import marts as M
 from jobfold.operators import versions as R
 from jobfold.plans.loads import read_log
 from jobfold.session import fresh_dir
+from jobfold.sinks.tables import replace_table
 from jobfold.sources.tables import read_table
 
 CORE_BUCKETS = 64
 
 
-def compact_log(log: DataFrame, new_path: str) -> DataFrame:
-    """Write the current version of every vacancy as a new log at ``new_path``.
+def replace_log(log: DataFrame, root: str) -> DataFrame:
+    """Put ``log`` in place of the raw log at ``root`` once it is written in full; the log as it then reads."""
+    spark = log.sparkSession
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
+    rows = log.repartitionByRange(parts, "source", "load_month", "link").sortWithinPartitions("source", "load_month", "link")
+    return read_log(spark, replace_table(rows, root, ("source", "load_month")))
 
-    The old log is not touched; readers switch to the new path once it is
-    complete (the write fails if ``new_path`` already exists).
-    """
-    current = R.current_versions(log)
-    (
-        current.repartitionByRange(
-            max(int(log.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1), "source", "load_month", "link"
-        )
-        .sortWithinPartitions("source", "load_month", "link")
-        .write.mode("errorifexists")
-        .partitionBy("source", "load_month")
-        .parquet(new_path)
-    )
-    return read_log(log.sparkSession, new_path)
+
+def raw_log_compaction(spark: SparkSession, data_dir: str, log_root: str | None = None) -> DataFrame:
+    """Replace the raw log at ``log_root`` by one that holds only each vacancy's current row."""
+    current = R.current_versions(read_table(spark, data_dir, "raw_vacancies"))
+    return replace_log(current, log_root or fresh_dir(spark, "raw-log"))
 
 
-def raw_log_compaction(spark: SparkSession, data_dir: str, new_path: str | None = None) -> DataFrame:
-    """Compact the raw log into a new folder holding one current row per vacancy."""
-    return compact_log(read_table(spark, data_dir, "raw_vacancies"), new_path or fresh_dir(spark, "raw-compacted"))
+def raw_log_repair(spark: SparkSession, data_dir: str, log_root: str | None = None) -> DataFrame:
+    """Replace the raw log at ``log_root`` by one without replays, conflicts, orphan or missing cancel rows."""
+    repaired = R.repaired_log(read_table(spark, data_dir, "raw_vacancies"))
+    return replace_log(repaired, log_root or fresh_dir(spark, "raw-log"))
 
 
 def enriched_core(raw: DataFrame, aliases: DataFrame, rules: DataFrame) -> DataFrame:
@@ -123,17 +118,15 @@ def standard_marts(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def standard_marts_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build the four standard marts into a new build folder; one row per mart.
+    """Build the four standard marts, each a table of its own under ``out_dir``; one row per mart.
 
-    Each build writes complete tables under ``<out_dir>/build=<time>/<mart>``;
-    readers use the newest complete build, so a mart is replaced as a whole.
+    A mart is replaced as a whole: ``current_folder(spark, f"{out_dir}/<mart>")``
+    names the old table until the new one is complete.
     """
     out_dir = out_dir or fresh_dir(spark, "marts")
-    build = f"{out_dir}/build={dt.datetime.now(dt.timezone.utc).strftime('%Y%m%dT%H%M%S%f')}"
     rows = []
     for name, df in standard_marts(spark, data_dir).items():
-        df.write.mode("errorifexists").parquet(f"{build}/{name}")
-        rows.append((name, spark.read.parquet(f"{build}/{name}").count()))
+        rows.append((name, spark.read.parquet(replace_table(df, f"{out_dir}/{name}")).count()))
     return spark.createDataFrame(rows, "mart string, rows bigint")
 
 
