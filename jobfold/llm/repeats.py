@@ -16,9 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobfold.llm.tables import read
+from jobfold.session import materialize
 
 #: Words that repeated lines next to each other must have together to be cut.
 PASSAGE_WORDS = 50
+#: A line is common if it is more than one in this many repeats, so there are never more common lines than this.
+COMMON_LINES = 4096
 
 UNITS = "unit int, start int, end int, words int, digest binary"
 SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
@@ -80,10 +83,19 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", lea
     kind = docs.schema[key].dataType.simpleString()
     units = docs.select(F.col(key).alias("place"), "_row", text).mapInArrow(split, f"place {kind}, _row long, {UNITS}")
     rank = F.struct(F.col("place").isNull(), "place", "_row", "unit")
-    earliest = units.groupBy("digest").agg(F.min(rank).alias("first"), F.max(rank).alias("last")).where("first != last")
+    earliest = materialize(
+        units.groupBy("digest").agg(F.min(rank).alias("first"), F.max(rank).alias("last"), F.count("*").alias("n"))
+        .where("first != last").select("digest", "first", "n"),
+        "repeated-lines",
+    )
+    repeated = earliest.agg(F.sum("n")).first()[0] or 0
+    common = earliest.where(F.col("n") > repeated / COMMON_LINES).select("digest", F.col("first").alias("common_first"))
+    # Common lines have met their earliest place before the shuffle, so they may be dealt to any task.
+    dealt = F.when(F.col("common_first").isNotNull(), F.xxhash64("place", "_row", "unit")).otherwise(F.lit(0))
     repeats = (
-        units.join(earliest.select("digest", "first"), "digest")
-        .where(rank != F.col("first"))
+        units.join(F.broadcast(common), "digest", "left").withColumn("dealt", dealt)
+        .join(earliest.select("digest", "first", F.lit(0).cast("long").alias("dealt")), ["digest", "dealt"], "left")
+        .where(rank != F.coalesce("common_first", "first"))
         .select("place", "_row", F.struct("unit", "start", "end", "words").alias("at"))
         .distinct()
         .groupBy("place", "_row").agg(F.collect_list("at").alias("_repeats"))
