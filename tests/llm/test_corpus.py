@@ -89,6 +89,41 @@ def test_repeats_leave_one_occurrence(spark):
     assert texts[4][span.start : span.end] == "\n".join(half) and rows[1].removed == []
 
 
+def test_repeats_inside_lines_are_cut(spark):
+    passage, lines = text(10, 50), [text(11, 20), text(12, 60), text(13, 20)]
+    around = [text(20 + i, 12) for i in range(12)]
+    texts = [
+        f"{around[0]} {passage} {around[1]}\n{around[2]}",
+        f"{around[3]}\n{around[4]} {passage.upper().replace(' ', '  ', 3)} {around[5]}",
+        # One word less is no passage.
+        f"{around[6]} {passage.rsplit(' ', 1)[0]} {around[7]}",
+        f"{around[8]} " + "\n".join(lines) + f" {around[9]}",
+        f"{around[10]} " + "\n".join(lines) + f" {around[11]}",
+        # The first 50 words of a text that goes round stay.
+        " ".join(["round"] * 170),
+    ]
+    rows = {r.doc_id: r for r in repeats.remove_repeats(table(spark, texts)).collect()}
+    want = [texts[0], f"{around[3]}\n{around[4]} {around[5]}", texts[2], texts[3], f"{around[10]}\n{around[11]}", " ".join(["round"] * 50)]
+    assert [rows[i].text for i in range(6)] == want
+    (span,) = rows[1].removed
+    assert texts[1][span.start : span.end].lower().split() == passage.split()
+
+
+def test_repeated_runs_equal_brute_force(spark):
+    r = random.Random(5)
+    parts = [text(40 + i, 35) for i in range(12)]
+    texts = [" ".join(r.choice(parts) if r.random() < 0.7 else text(r.random(), 9) for _ in range(r.randint(1, 9))) for _ in range(80)]
+    first, want = {}, []
+    for i, words in enumerate(map(str.split, texts)):
+        gone = set()
+        for at in range(len(words) - 49):
+            doc, start = first.setdefault(" ".join(words[at : at + 50]), (i, at))
+            if doc != i or at - start >= 50:
+                gone.update(range(at, at + 50))
+        want.append(" ".join(w for at, w in enumerate(words) if at not in gone))
+    assert {x.doc_id: x.text for x in repeats.remove_repeats(table(spark, texts)).collect()} == dict(enumerate(want))
+
+
 def test_plan_fills_sequences_without_gaps():
     for seed in range(20):
         r = random.Random(seed)
