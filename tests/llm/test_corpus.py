@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from jobfold.llm import embeddings, language, packing, repeats, sharding, simhash, sketches, tokens, toxicity, warc
 from jobfold.llm.components import connected_components
 
@@ -52,6 +53,18 @@ def test_near_duplicates_equal_brute_force(spark):
     assert got == groups(pairs, range(len(texts)))
 
 
+def test_one_row_of_near_duplicates_stays_whatever_the_ids(spark):
+    same, other, unnamed, lone = (text(60 + i, 80) for i in range(4))
+    rows = [(5, same), (5, same), (None, same), (7, same), (5, other), (None, unnamed), (None, unnamed), (None, lone), (9, lone + " end"), (9, text(70, 80))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    components = groups(
+        [(i, j) for i, a in enumerate(rows) for j, b in enumerate(rows) if bin((simhash.simhash(a[1], 3) ^ simhash.simhash(b[1], 3)) & (1 << 64) - 1).count("1") <= 3], range(len(rows))
+    )
+    want = [min((rows[i] for i in components if components[i] == c), key=lambda r: (r[0] is None, r[0])) for c in set(components.values())]
+    kept = [tuple(r) for r in corpus_pipeline.one_of_near_duplicates(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted(want, key=str) and (None, unnamed) in kept and {(5, same), (5, other)} <= set(kept)
+
+
 @pytest.mark.parametrize("radius", [2, 3])
 def test_fingerprints_within_the_radius_meet(radius):
     balls = simhash._balls(radius)
