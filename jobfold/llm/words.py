@@ -9,20 +9,21 @@ remembers is bounded in bytes.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 
-#: White space, and characters that every version of the Unicode tables cuts and lowers alike.
-PLAIN = r"!-~¡-±´-¸º»¿-ɏ"
-ONLY_PLAIN = re.compile(rf"[\t-\r {PLAIN}]*")
+#: Letters in lower case, and other signs, that every version of the Unicode tables tells apart alike.
+LETTERS, SIGNS = "a-zªµºß-öø-įı-ſ", r"!-/:-@\[-`{-~¡-©«-±´¶-¸»¿×÷"
+ONLY_PLAIN = re.compile(rf"[\t-\r A-Z0-9À-ÖØ-Þ{LETTERS}{SIGNS}]*")
 WORD = re.compile(r"[^\t-\r ]+")
-PART = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|\d|(?:[^\w\s]|_)+")
+PART = re.compile(rf"[{LETTERS}]+|'(?:s|t|re|ve|m|ll|d)|[0-9]|[{SIGNS}]+")
 #: Characters of a text that are cut at a time.
 CHARS_AT_ONCE = 1 << 20
-#: Bytes that the parts of a process may take, and what each takes beside its text and ids; then it starts anew.
-REMEMBERED_BYTES, ENTRY_BYTES = 64 << 20, 150
+#: Bytes that newly used parts may take, and what each takes beside its text and ids; as many older ones are kept too.
+REMEMBERED_BYTES, ENTRY_BYTES = 48 << 20, 150
 #: The character that stands for each byte in a byte-level vocabulary.
 KEPT_BYTES = [*range(33, 127), *range(161, 173), *range(174, 256)]
 BYTE_LETTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in KEPT_BYTES)}
@@ -51,11 +52,15 @@ class WordIds:
         self.encode = self.tokenizer.model.tokenize
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.size = 0
 
     def _learn(self, part: str) -> None:
-        written = part if part.isascii() else part.encode().decode("latin-1").translate(BYTE_LETTERS)
-        self.known[part] = found = np.array([t.id for t in self.encode(written)], "<u4").tobytes()
+        found = self.older.get(part)
+        if found is None:
+            written = part if part.isascii() else part.encode().decode("latin-1").translate(BYTE_LETTERS)
+            found = array("I", [t.id for t in self.encode(written)]).tobytes()
+        self.known[part] = found
         self.size += ENTRY_BYTES + len(part) + len(found)
 
     def _plain(self, text: str) -> bytes:
@@ -64,7 +69,7 @@ class WordIds:
             return b"".join(map(self.known.__getitem__, parts))
         except KeyError:
             if self.size > REMEMBERED_BYTES:
-                self.known, self.size = {}, 0
+                self.older, self.known, self.size = self.known, {}, 0
         for part in parts:
             if part not in self.known:
                 self._learn(part)
