@@ -13,24 +13,22 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobfold.llm.tables import number_rows, read, some_at_a_time
-from jobfold.llm.tokens import packed_ids, special_tokens, tokenizer_file
+from jobfold.llm.tables import number_rows, read
+from jobfold.llm.tokens import tokenizer_file
+from jobfold.llm.words import word_ids
 from jobfold.session import materialize
 
 SEQUENCE_TOKENS = 4096
 END_OF_TEXT = 1
 #: Settings to plan with: groups of large pieces, and the part of a sequence from which a piece is large.
 #: The plan with the fewest sequences is taken.
-GROUPINGS = ((48, 1 / 4), (192, 1 / 4), (192, 1 / 3), (48, 1 / 2))
-#: Words whose ids a task remembers.
-REMEMBERED_WORDS = 1 << 20
+GROUPINGS = ((192, 1 / 4), (600, 1 / 3), (600, 2 / 5))
 
 
 @dataclass
@@ -181,23 +179,6 @@ def pack(pieces: DataFrame, order: list[str], length: str = "length", capacity:
     )
 
 
-@lru_cache(maxsize=2)
-def _remembered(model: str) -> dict[bytes, bytes]:
-    return {}
-
-
-def text_ids(texts: list[str], model: str) -> list[bytes]:
-    """Packed ids of texts under a tokenizer that drops white space; each new word is encoded once."""
-    known, special = _remembered(model), special_tokens(model)
-    split = [None if any(s in t for s in special) else t.encode().split() for t in texts]
-    words = {w for words in split if words for w in words}
-    if len(known) > REMEMBERED_WORDS:
-        known.clear()
-    new = list(words - known.keys())
-    known.update(zip(new, packed_ids(model, [w.decode() for w in new])))
-    return [packed_ids(model, [text])[0] if words is None else b"".join(map(known.__getitem__, words)) for text, words in zip(texts, split)]
-
-
 def token_pieces(docs: DataFrame, model: str, key: str = "doc_id", text: str = "text", size: int = SEQUENCE_TOKENS) -> DataFrame:
     """``key, piece, start, length, ids_crc32``: each text's ids and an end mark, cut where they pass ``size``.
 
@@ -207,10 +188,11 @@ def token_pieces(docs: DataFrame, model: str, key: str = "doc_id", text: str = "
     end = np.array([END_OF_TEXT], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode = word_ids(model).ids
         for batch in batches:
             rows = []
-            for i, ids in enumerate(ids for texts in some_at_a_time(batch.column(1)) for ids in text_ids(texts, model)):
-                ids += end
+            for i, text in enumerate(batch.column(1)):
+                ids = encode(text.as_py() or "") + end
                 for piece, start in enumerate(range(0, len(ids), 4 * size)):
                     part = ids[start : start + 4 * size]
                     rows.append((i, piece, start // 4, len(part) // 4, zlib.crc32(part)))
