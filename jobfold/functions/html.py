@@ -312,7 +312,7 @@ def first_by_path(root, path):
 
 
 def resolve(page_url, href):
-    """RFC 3986 reference resolution; absolute hrefs are kept unchanged."""
+    """RFC 3986 reference resolution; absolute hrefs are kept unchanged, and broken ones give None."""
     if href is None:
         return None
     if _ABSOLUTE.match(href):
@@ -321,7 +321,11 @@ def resolve(page_url, href):
         return href
     if href == "":
         return page_url.split("#", 1)[0]
-    return urljoin(page_url, href)
+    try:
+        return urljoin(page_url, href)
+    except ValueError:
+        # Such as "//[x", or a relative href on a page whose own address is like that.
+        return None
 
 
 # Listing layouts. A field spec is (field, how, argument):
@@ -452,6 +456,7 @@ def extract_cards(source, page_url, html):
             if name == "link":
                 row["href"] = value
                 value = resolve(page_url, value)
+                present = value is not None
             row[name] = value
             if not present and missing is None and name in layout["required"]:
                 missing = name

@@ -60,6 +60,22 @@ DETAIL_RECORD_SCHEMA = T.StructType(
 _CARD_OUT = ("card_pos", "href") + CARD_FIELDS + ("reason", "field")
 
 
+def _cards_or_failure(source, url, page):
+    """Cards of a listing page, or one row that names the failure of a page that can't be read."""
+    try:
+        return list(extract_cards(source, url, page))
+    except Exception as error:
+        return [{"card_pos": None, "reason": "unreadable", "field": type(error).__name__}]
+
+
+def _detail_or_nothing(source, page):
+    """What a detail page tells; a page that can't be read tells nothing, as one that wasn't captured."""
+    try:
+        return extract_detail(source, page)
+    except Exception:
+        return {"description": None, "tags": None, "name": None}
+
+
 def _listing_batches(batches):
     for batch in batches:
         sources = batch.column("source").to_pylist()
@@ -68,7 +84,7 @@ def _listing_batches(batches):
         take = []
         out = {name: [] for name in _CARD_OUT}
         for i, (source, url, page) in enumerate(zip(sources, urls, pages)):
-            for row in extract_cards(source, url, page):
+            for row in _cards_or_failure(source, url, page):
                 take.append(i)
                 for name in _CARD_OUT:
                     out[name].append(row.get(name))
@@ -85,7 +101,7 @@ def _detail_batches(batches):
         pages = batch.column("html").to_pylist()
         desc, tags, names = [], [], []
         for source, page in zip(sources, pages):
-            found = extract_detail(source, page)
+            found = _detail_or_nothing(source, page)
             desc.append(found["description"])
             tags.append(found["tags"])
             names.append(found["name"])
@@ -121,7 +137,7 @@ def card_records(snapshots: DataFrame) -> DataFrame:
     One row per card found (``card_pos`` from 0 in document order, bad cards
     included) with ``reason``/``field`` set for bad cards, plus one row with
     ``card_pos`` NULL for a page that could not be read (``no_html``,
-    ``no_container``).
+    ``no_container``, or ``unreadable`` with the kind of error as ``field``).
     """
     pages = spread(snapshots.where(F.col("kind") == "listing").select(*_PASS_LISTING, "html"))
     out_schema = T.StructType(

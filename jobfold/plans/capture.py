@@ -1,7 +1,9 @@
 """Jobs over captured pages: cards, quarantine, details and capture reports.
 
 Every function takes ``(spark, data_dir)`` where ``data_dir`` holds the
-input tables as ``<name>.parquet``, and returns a lazy DataFrame.
+input tables as ``<name>.parquet``, and returns a DataFrame. Quarantine and
+validation tables are replaced as a whole: read them at
+``current_folder(spark, root)``.
 """
 
 from __future__ import annotations
@@ -13,6 +15,8 @@ from jobfold.functions.dates import with_posting_date
 from jobfold.operators import cards as C
 from jobfold.operators import extract as X
 from jobfold.operators import validation as V
+from jobfold.session import fresh_dir, materialize
+from jobfold.sinks.tables import replace_table
 from jobfold.sources.tables import read_table
 
 
@@ -20,14 +24,21 @@ def _snap(spark, data_dir):
     return read_table(spark, data_dir, "snapshots")
 
 
-def listing_cards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every good vacancy card of the captured listing pages."""
-    return X.listing_cards(_snap(spark, data_dir))
+def written(rows: DataFrame, root: str) -> DataFrame:
+    """Replace the table at ``root`` by ``rows`` and read it back."""
+    return rows.sparkSession.read.parquet(replace_table(rows, root))
 
 
-def extraction_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bad cards and unreadable listing pages, with the reason."""
-    return X.extraction_quarantine(_snap(spark, data_dir))
+def listing_cards(spark: SparkSession, data_dir: str, quarantine_root: str | None = None) -> DataFrame:
+    """Every good vacancy card of the captured listing pages; bad ones go to the table at ``quarantine_root``."""
+    records = materialize(X.card_records(_snap(spark, data_dir)), "listing-cards")
+    replace_table(X.quarantined(records), quarantine_root or fresh_dir(spark, "quarantine"))
+    return X.good_cards(records)
+
+
+def extraction_quarantine(spark: SparkSession, data_dir: str, quarantine_root: str | None = None) -> DataFrame:
+    """Write bad cards and unreadable listing pages, with the reason, to the table at ``quarantine_root``."""
+    return written(X.extraction_quarantine(_snap(spark, data_dir)), quarantine_root or fresh_dir(spark, "quarantine"))
 
 
 def resolved_card_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,17 +68,17 @@ def posting_dates(cards: DataFrame, capture_runs: DataFrame) -> DataFrame:
 
 def sber_posting_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calendar dates of the Russian posting-date texts on sber cards."""
-    return posting_dates(listing_cards(spark, data_dir), read_table(spark, data_dir, "capture_runs"))
+    return posting_dates(X.listing_cards(_snap(spark, data_dir)), read_table(spark, data_dir, "capture_runs"))
 
 
 def distinct_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cards deduplicated over their values; terms and pages play no part."""
-    return C.distinct_cards(listing_cards(spark, data_dir))
+    return C.distinct_cards(X.listing_cards(_snap(spark, data_dir)))
 
 
 def latest_card_per_link(spark: SparkSession, data_dir: str, run_id: int | None = None) -> DataFrame:
     """The last card seen per link, optionally within one run."""
-    return C.latest_card_per_link(listing_cards(spark, data_dir), run_id)
+    return C.latest_card_per_link(X.listing_cards(_snap(spark, data_dir)), run_id)
 
 
 def cards_with_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,20 +113,20 @@ def detail_recapture_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cards_under_several_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links per site by the number of distinct search terms that found them."""
-    return C.cards_under_several_terms(listing_cards(spark, data_dir))
+    return C.cards_under_several_terms(X.listing_cards(_snap(spark, data_dir)))
 
 
 def new_vacancies_per_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cards, links and first-time links of every capture run."""
     return C.new_vacancies_per_run(
-        listing_cards(spark, data_dir), read_table(spark, data_dir, "capture_runs")
+        X.listing_cards(_snap(spark, data_dir)), read_table(spark, data_dir, "capture_runs")
     )
 
 
 def approx_distinct_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketch-based distinct link counts per site and run date."""
     return C.approx_distinct_links(
-        listing_cards(spark, data_dir), read_table(spark, data_dir, "capture_runs")
+        X.listing_cards(_snap(spark, data_dir)), read_table(spark, data_dir, "capture_runs")
     )
 
 
@@ -132,9 +143,10 @@ def capture_run_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def snapshot_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every (page, broken rule) of the captured pages."""
-    return V.snapshot_validation(
+def snapshot_validation(spark: SparkSession, data_dir: str, violations_root: str | None = None) -> DataFrame:
+    """Write every (page, broken rule) of the captured pages to the table at ``violations_root``."""
+    broken = V.snapshot_validation(
         _snap(spark, data_dir), read_table(spark, data_dir, "capture_runs"),
         read_table(spark, data_dir, "sites"),
     )
+    return written(broken, violations_root or fresh_dir(spark, "violations"))

@@ -9,7 +9,8 @@ from jobfold.operators import marts as M
 from jobfold.operators import validation as V
 from jobfold.operators import versions as R
 from jobfold.operators.extract import listing_cards
-from jobfold.session import materialize
+from jobfold.plans.capture import written
+from jobfold.session import fresh_dir, materialize
 from jobfold.sources.tables import read_table
 
 
@@ -75,9 +76,9 @@ def vacancies_per_source(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.vacancies_per_source(_raw(spark, data_dir))
 
 
-def raw_log_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Broken versioning and bad values per vacancy version and rule."""
-    return V.raw_log_validation(_raw(spark, data_dir))
+def raw_log_validation(spark: SparkSession, data_dir: str, violations_root: str | None = None) -> DataFrame:
+    """Write broken versioning and bad values, per vacancy version and rule, to the table at ``violations_root``."""
+    return written(V.raw_log_validation(_raw(spark, data_dir)), violations_root or fresh_dir(spark, "violations"))
 
 
 def stale_open_vacancies(spark: SparkSession, data_dir: str) -> DataFrame:

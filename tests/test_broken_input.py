@@ -6,7 +6,10 @@ from pyspark.sql import functions as F
 from jobfold.functions.dates import with_posting_date
 from jobfold.functions.html import inline_text, parse
 from jobfold.operators.enrich import _EXPERIENCE
-from jobfold.sinks.tables import write_partitioned_source
+from jobfold.operators import extract as X
+from jobfold.plans import capture
+from jobfold.sinks.exports import jdbc_append
+from jobfold.sinks.tables import current_folder, read_sources, replace_source
 from jobfold.sources.legacy_csv import parse_legacy_exports
 
 
@@ -27,17 +30,70 @@ def test_years_of_experience(spark, text, years):
     assert spark.createDataFrame([(text,)], "t string").select(F.regexp_extract("t", _EXPERIENCE, 1)).first()[0] == years
 
 
-@pytest.mark.parametrize("text", ["999999999 недель назад", "99999999999999 дней назад"])
-def test_posting_date_too_long_ago_is_none(spark, text):
+@pytest.mark.parametrize("text, day", [
+    ("999999999 недель назад", None), ("99999999999999 дней назад", None), ("738808 дней назад", None),
+    ("738807 дней назад", "0001-01-01"), ("20000 дней назад", "1969-01-11"), ("3000 недель назад", "1966-04-17"),
+])
+def test_posting_date_goes_back_to_the_first_date(spark, text, day):
     row = spark.createDataFrame([(text,)], "t string").withColumn("a", F.lit("2023-10-15").cast("date"))
-    assert with_posting_date(row, "t", "a", "d").first().d is None
+    assert with_posting_date(row, "t", "a", "d").select(F.col("d").cast("string")).first().d == day
 
 
 def test_a_load_replaces_all_months_of_its_source(spark, tmp_path):
-    for month in (202309, 202310):
-        rows = spark.createDataFrame([("l", month, "vk")], "link string, load_month int, source string")
-        write_partitioned_source(rows, str(tmp_path), "vk")
-    assert [r.load_month for r in spark.read.parquet(str(tmp_path)).collect()] == [202310]
+    def load(month, source, link="l"):
+        rows = spark.createDataFrame([(link, month, source)], "link string, load_month int, source string")
+        replace_source(rows, str(tmp_path), source, ("load_month", "link"), ("load_month",))
+        return rows
+
+    load(202309, "vk")
+    load(202309, "sber")
+    rows = load(202310, "vk")
+    read = lambda: sorted((r.source, r.load_month) for r in read_sources(spark, str(tmp_path), rows.schema).collect())
+    assert read() == [("sber", 202309), ("vk", 202310)]
+    # A load that fails leaves the old rows in place.
+    with pytest.raises(Exception, match="made-up failure"):
+        replace_source(rows.withColumn("link", F.raise_error(F.lit("made-up failure")).cast("string")), str(tmp_path), "vk", ("load_month",))
+    assert read() == [("sber", 202309), ("vk", 202310)]
+
+
+CARD = '<a class="result-item" href="{}"><p class="title-block">n</p><p class="result-item-place">p</p><p class="result-item-unit">u</p></a>'
+
+
+@pytest.fixture
+def broken_pages(spark, tmp_path):
+    """Made-up pages: a broken link beside a good one, a relative link on a page with a broken address, and no html."""
+    rows = [(1, "https://a.example/", CARD.format("//[x") + CARD.format("/good")), (2, "http://[x/", CARD.format("rel") + CARD.format("https://b.example/")), (3, "https://a.example/", None)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").selectExpr(
+        "*", "'vk' source", "'listing' kind", "'t' term", "1L run_id", "timestamp'2023-10-01' captured_at")
+    pages.write.parquet(f"{tmp_path}/data/snapshots.parquet")
+    return f"{tmp_path}/data"
+
+
+def test_broken_links_are_bad_cards(spark, broken_pages, tmp_path):
+    quarantine = str(tmp_path / "quarantine")
+    good = capture.listing_cards(spark, broken_pages, quarantine)
+    assert sorted((r.page_id, r.link) for r in good.collect()) == [(1, "https://a.example/good"), (2, "https://b.example/")]
+    want = [(1, 0, "missing_field", "link"), (2, 0, "missing_field", "link"), (3, None, "no_html", None)]
+    for root in (quarantine, str(tmp_path / "again")):
+        if root != quarantine:
+            capture.extraction_quarantine(spark, broken_pages, root)
+        bad = spark.read.parquet(current_folder(spark, root)).orderBy("page_id").collect()
+        assert [(r.page_id, r.card_pos, r.reason, r.field) for r in bad] == want
+
+
+def test_a_page_that_raises_is_one_bad_page(monkeypatch):
+    monkeypatch.setattr(X, "extract_cards", lambda *page: iter([{"card_pos": 0}, {}["made-up failure"]]))
+    assert X._cards_or_failure("vk", "u", "<p>") == [{"card_pos": None, "reason": "unreadable", "field": "KeyError"}]
+
+
+def test_failed_export_leaves_no_table_behind(spark):
+    url, driver = "jdbc:derby:memory:failed_export;create=true", {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    rows = spark.createDataFrame([(1, "a")], "id int, name string")
+    jdbc_append(rows, url, "target", driver)
+    with pytest.raises(Exception):
+        jdbc_append(rows.withColumn("more", F.lit(1)), url, "target", driver)
+    tables = spark.read.jdbc(url, "(SELECT tablename FROM sys.systables WHERE tabletype = 'T') t", properties=driver)
+    assert [r[0].upper() for r in tables.collect()] == ["TARGET"] and spark.read.jdbc(url, "target", properties=driver).count() == 1
 
 
 def test_legacy_file_with_many_fields(spark):
