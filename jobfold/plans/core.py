@@ -184,6 +184,13 @@ def near_duplicate_descriptions(spark: SparkSession, data_dir: str) -> DataFrame
     return near_duplicate_pairs(E.clean_description(_core(spark, data_dir)))
 
 
+def repost_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vacancy with a description, and the group of those whose descriptions are near copies."""
+    from jobfold.operators.reposts import near_copy_groups
+
+    return near_copy_groups(E.clean_description(_core(spark, data_dir)))
+
+
 def learned_level_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seniority learned from vacancies with an explicit level, predicted for all."""
     from jobfold.operators.learned import learn_levels
