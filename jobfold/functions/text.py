@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 WORD_CHARS = r"\p{L}\p{N}+#"
 _UNIT = rf"(?U)[{WORD_CHARS}]+|[^{WORD_CHARS}]"
 _IS_WORD = rf"(?U)^[{WORD_CHARS}]"
+#: Size of the table that tells whether an entry can start with a unit.
+START_WORDS = 256
 
 
 def collapse_ws(col: Column) -> Column:
@@ -50,36 +52,45 @@ def dictionary_units(entries: DataFrame, entry_col: str = "entry") -> DataFrame:
     )
 
 
-def match_dictionary(
-    texts: DataFrame, key_cols: list[str], text_col: str, entries: DataFrame, max_units: int
-) -> DataFrame:
+def first_units(entries: DataFrame) -> tuple[int, Column]:
+    """Units of the longest entry, and the hashed first units of all as ``START_WORDS`` 64-bit words, whatever their number."""
+    start = F.pmod(F.xxhash64("first_unit"), F.lit(64 * START_WORDS))
+    longest, starts = entries.agg(F.max("n"), F.collect_set(start)).first()
+    words = [0] * START_WORDS
+    for place in starts:
+        words[place // 64] |= 1 << place % 64
+    return int(longest or 1), F.array(*[F.lit(w - (w >> 63 << 64)) for w in words])
+
+
+def match_dictionary(texts: DataFrame, key_cols: list[str], text_col: str, entries: DataFrame) -> DataFrame:
     """Every (key, entry) where the entry occurs in the text.
 
-    ``entries`` comes from :func:`dictionary_units`. Each text's units are
-    zipped with copies of themselves shifted by 1..n (``arrays_zip`` of
-    slices) and exploded, so every row holds a unit, the unit before it and
-    the units after it without any shuffle or window. Only rows whose unit
-    can start an entry (a semi-join with the entries' first units) build
-    n-grams and join the entries. Returns the key columns and the entry
-    columns, one row per distinct (key, entry).
+    ``entries`` comes from :func:`dictionary_units`. Units that no entry starts
+    with are dropped inside the text's array, so only the few that are left
+    become rows: each with the unit before it and the units after it, which
+    build the n-grams that join the entries. Returns the key columns and the
+    entry columns, one row per distinct (key, entry).
     """
-    n_max = max(int(max_units), 1)
-    t = texts.select(*key_cols, units(F.col(text_col)).alias("u")).where(F.size("u") > 0)
-    size = F.size("u")
-    shifted = [F.slice("u", k + 1, size).alias(f"u{k}") for k in range(1, n_max + 1)]
-    prev = F.slice(F.concat(F.array(F.lit(None).cast("string")), F.col("u")), 1, size).alias("prev")
-    t = t.select(*key_cols, "u", prev, *shifted)
-    zipped = F.arrays_zip(F.col("u"), F.col("prev"), *[F.col(f"u{k}") for k in range(1, n_max + 1)])
-    rows = t.select(*key_cols, F.explode(zipped).alias("z")).select(*key_cols, "z.*")
-    starts = entries.select(F.col("first_unit").alias("u")).distinct()
-    rows = rows.join(starts, "u", "left_semi")
+    n_max, starts = first_units(entries)
+    t = texts.select(*key_cols, units(F.col(text_col)).alias("u"))
+
+    def can_start(unit):
+        place = F.pmod(F.xxhash64(unit), F.lit(64 * START_WORDS)).cast("int")
+        return F.getbit(F.get(starts, F.shiftright(place, 6)), place % 64) == 1
+
+    # A unit that can't start an entry leaves NULL in its place.
+    places = F.array_compact(F.transform("u", lambda unit, i: F.when(can_start(unit), i)))
+    around = F.transform(places, lambda i: F.struct(
+        F.get("u", i - 1).alias("prev"), *[F.get("u", i + k).alias(f"u{k}") for k in range(n_max + 1)]
+    ))
+    rows = t.select(*key_cols, F.inline(around))
 
     def free(c):
         return F.col(c).isNull() | ~F.col(c).rlike(_IS_WORD)
 
     grams = F.array(*[
         F.struct(
-            F.concat("u", *[f"u{k}" for k in range(1, n)]).alias("gram"),
+            F.concat(*[f"u{k}" for k in range(n)]).alias("gram"),
             F.lit(n).alias("gn"),
             free(f"u{n}").alias("free_after"),
         )

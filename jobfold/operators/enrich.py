@@ -21,12 +21,6 @@ def clean_description(core: DataFrame) -> DataFrame:
     return core.select("vacancy_key", clean_description_expr(F.col("description")).alias("description_clean"))
 
 
-def _max_units(entries: DataFrame) -> int:
-    """Longest dictionary entry in units: one scalar aggregate."""
-    value = entries.agg(F.max("n")).first()[0]
-    return int(value or 1)
-
-
 def alias_dictionary(aliases: DataFrame) -> DataFrame:
     """tech_aliases as matcher entries: alias trimmed and lower-cased."""
     entries = aliases.select(
@@ -43,7 +37,7 @@ def stack_text(core: DataFrame) -> DataFrame:
 def vacancy_stack(core: DataFrame, aliases: DataFrame) -> DataFrame:
     """Sorted distinct technologies whose alias occurs in name, tags or description."""
     entries = alias_dictionary(aliases)
-    found = match_dictionary(stack_text(core), ["vacancy_key"], "text", entries, _max_units(entries))
+    found = match_dictionary(stack_text(core), ["vacancy_key"], "text", entries)
     stacks = found.groupBy("vacancy_key").agg(F.array_sort(F.collect_set("technology")).alias("stack"))
     return core.select("vacancy_key").join(stacks, "vacancy_key", "left").select(
         "vacancy_key", F.coalesce("stack", F.array().cast("array<string>")).alias("stack")
@@ -63,7 +57,7 @@ def _rule_dictionary(rules: DataFrame, kind: str, fold_yo: bool) -> DataFrame:
 
 
 def _scores(texts: DataFrame, key_cols, entries: DataFrame) -> DataFrame:
-    found = match_dictionary(texts, key_cols, "text", entries, _max_units(entries))
+    found = match_dictionary(texts, key_cols, "text", entries)
     return found.groupBy(*key_cols, "label").agg(F.sum("weight").cast("int").alias("score"))
 
 

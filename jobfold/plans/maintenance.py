@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,18 +13,18 @@ from jobfold.operators import extract as X
 from jobfold.operators import marts as M
 from jobfold.operators import versions as R
 from jobfold.plans.loads import read_log
-from jobfold.session import fresh_dir
-from jobfold.sinks.tables import replace_table
+from jobfold.session import fresh_dir, materialize
+from jobfold.sinks.tables import latest_rows, replace_table
 from jobfold.sources.tables import read_table
 
-CORE_BUCKETS = 64
+log = logging.getLogger(__name__)
 
 
-def replace_log(log: DataFrame, root: str) -> DataFrame:
-    """Put ``log`` in place of the raw log at ``root`` once it is written in full; the log as it then reads."""
-    spark = log.sparkSession
+def replace_log(rows: DataFrame, root: str) -> DataFrame:
+    """Put ``rows`` in place of the raw log at ``root`` once it is written in full; the log as it then reads."""
+    spark = rows.sparkSession
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
-    rows = log.repartitionByRange(parts, "source", "load_month", "link").sortWithinPartitions("source", "load_month", "link")
+    rows = rows.repartitionByRange(parts, "source", "load_month", "link").sortWithinPartitions("source", "load_month", "link")
     return read_log(spark, replace_table(rows, root, ("source", "load_month")))
 
 
@@ -38,9 +40,15 @@ def raw_log_repair(spark: SparkSession, data_dir: str, log_root: str | None = No
     return replace_log(repaired, log_root or fresh_dir(spark, "raw-log"))
 
 
-def enriched_core(raw: DataFrame, aliases: DataFrame, rules: DataFrame) -> DataFrame:
-    """core_vacancies with the cleaned description, stack, level and direction."""
-    core = K.core_vacancies(raw)
+def with_digest(core: DataFrame, aliases: DataFrame, rules: DataFrame) -> DataFrame:
+    """Core rows with ``digest``, which changes when the row or a dictionary does, and so when its enrichment may."""
+    words = [d.agg(F.bit_xor(F.xxhash64(F.to_json(F.struct(*d.columns))))).first()[0] for d in (aliases, rules)]
+    row = F.to_json(F.struct(*K.CORE_COLUMNS), {"ignoreNullFields": "false"})
+    return core.withColumn("digest", F.md5(F.concat_ws(" ", row, F.lit(str(words)))))
+
+
+def enriched_core(core: DataFrame, aliases: DataFrame, rules: DataFrame) -> DataFrame:
+    """Core rows with the cleaned description, stack, level and direction; further columns stay."""
     clean = E.clean_description(core)
     return (
         core.drop("description")
@@ -48,59 +56,33 @@ def enriched_core(raw: DataFrame, aliases: DataFrame, rules: DataFrame) -> DataF
         .join(E.vacancy_stack(core, aliases), "vacancy_key")
         .join(E.classify_level(core, rules).select("vacancy_key", "level_label"), "vacancy_key")
         .join(E.classify_direction(core, rules).select("vacancy_key", "direction"), "vacancy_key")
-        .select(*K.CORE_COLUMNS, "stack", "level_label", "direction")
+        .select(*K.CORE_COLUMNS, "stack", "level_label", "direction", *[c for c in core.columns if c not in K.CORE_COLUMNS])
     )
 
 
-def _bucket(col="vacancy_key"):
-    return F.pmod(F.xxhash64(col), F.lit(CORE_BUCKETS)).cast("int")
-
+def upsert_core(spark: SparkSession, raw: DataFrame, aliases: DataFrame, rules: DataFrame, core_root: str) -> DataFrame:
+    """Merge the current vacancies of the log ``raw`` into the core table at ``core_root``; the table as it then reads.
 
-def write_core(core: DataFrame, path: str) -> None:
-    """Write a core table bucketed by key hash (``bucket=<n>`` folders)."""
-    core.withColumn("bucket", _bucket()).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("bucket").parquet(path)
-
-
-def upsert_core(spark: SparkSession, core_path: str, fresh: DataFrame) -> DataFrame:
-    """Merge ``fresh`` core rows into the bucketed core table at ``core_path``.
-
-    New keys are inserted and changed rows replaced; keys absent from
-    ``fresh`` stay. Only buckets that receive a change are rewritten (dynamic
-    partition overwrite); other buckets' files are left as they were. The
-    merged rows are staged before the overwrite because they are read from
-    the same table. Running it again changes nothing.
+    Only rows that are new or differ are enriched and written, as a state of
+    their own (:func:`latest_rows`), so untouched rows are neither read twice
+    nor written again. Keys that the log no longer has stay, and a second run
+    writes nothing. The first run makes the table.
     """
-    existing = spark.read.parquet(core_path)
-    cols = list(fresh.columns)
-    f = fresh.withColumn("bucket", _bucket())
-    e = existing.select(*[F.col(c).alias(f"e_{c}") for c in cols])
-    same = F.col("vacancy_key") == F.col("e_vacancy_key")
-    for c in cols[1:]:
-        same = same & F.col(c).eqNullSafe(F.col(f"e_{c}"))
-    changed = f.join(e, same, "left_anti")
-    touched = changed.select("bucket").distinct()
-    merged = (
-        f.join(touched, "bucket", "left_semi")
-        .unionByName(
-            existing.join(touched, "bucket", "left_semi").join(f.select("vacancy_key"), "vacancy_key", "left_anti")
-        )
-    )
-    staged_path = fresh_dir(spark, "core-merge")
-    merged.write.mode("errorifexists").parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
-    if staged.limit(1).count() > 0:
-        staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy("bucket").parquet(core_path)
-    return spark.read.parquet(core_path).drop("bucket").select(*cols)
-
-
-def core_vacancies_upsert(spark: SparkSession, data_dir: str, core_path: str) -> DataFrame:
-    """Upsert the enriched current core rows of the raw log into ``core_path``."""
-    fresh = enriched_core(
-        read_table(spark, data_dir, "raw_vacancies"), read_table(spark, data_dir, "tech_aliases"),
-        read_table(spark, data_dir, "keyword_rules"),
-    )
-    return upsert_core(spark, core_path, fresh)
+    core = with_digest(K.core_vacancies(raw), aliases, rules)
+    try:
+        core = core.join(latest_rows(spark, core_root, "vacancy_key").select("vacancy_key", "digest"), ["vacancy_key", "digest"], "left_anti")
+    except FileNotFoundError:
+        log.info("making the core table at %s", core_root)
+    changed = materialize(core, "changed-core")
+    if not changed.isEmpty():
+        replace_table(enriched_core(changed, aliases, rules), core_root)
+    return latest_rows(spark, core_root, "vacancy_key").drop("digest")
+
+
+def core_vacancies_upsert(spark: SparkSession, data_dir: str, core_root: str) -> DataFrame:
+    """Bring the core table at ``core_root`` up to the raw log, enriching only what has changed."""
+    names = ("raw_vacancies", "tech_aliases", "keyword_rules")
+    return upsert_core(spark, *[read_table(spark, data_dir, n) for n in names], core_root)
 
 
 def standard_marts(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

@@ -35,7 +35,7 @@ ALIASES = [("java", "Java"), ("javascript", "JavaScript"), ("c", "C"), ("c++", "
 def stacks(spark, texts):
     entries = dictionary_units(spark.createDataFrame(ALIASES, "entry string, technology string"))
     t = spark.createDataFrame(list(enumerate(texts)), "k int, text string")
-    found = match_dictionary(t, ["k"], "text", entries, 3)
+    found = match_dictionary(t, ["k"], "text", entries)
     got = {}
     for r in found.collect():
         got.setdefault(r["k"], set()).add(r["technology"])
