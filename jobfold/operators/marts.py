@@ -274,19 +274,24 @@ CUSTOM_MEASURES = ("vacancies", "open", "closed", "avg_days_open")
 
 
 def custom_mart(core, levels, directions, lifetimes, where, dims, measures) -> DataFrame:
-    """Filter, group by the chosen dimensions and compute the chosen measures."""
+    """Filter, group by the chosen dimensions and compute the chosen measures.
+
+    ``where`` is a condition on core columns; ``levels`` and ``directions``
+    classify the core rows that it leaves.
+    """
     unknown = [d for d in dims if d not in CUSTOM_DIMENSIONS] + [
         m for m in measures if m not in CUSTOM_MEASURES
     ]
     if unknown:
         raise ValueError(f"unsupported dimensions or measures: {unknown}")
-    lt = lifetimes.select(vacancy_key(F.col("source"), F.col("link")).alias("vacancy_key"), "days_open")
-    e = (
-        enriched_core(core, levels, directions)
-        .join(lt, "vacancy_key", "left")
-        .withColumn("first_month", load_month(F.col("first_seen")))
-        .where(where)
-    )
+    e = core.where(where).withColumn("first_month", load_month(F.col("first_seen")))
+    # What isn't asked for isn't worked out.
+    if "level_label" in dims:
+        e = e.join(levels(e).select("vacancy_key", "level_label"), "vacancy_key", "left")
+    if "direction" in dims:
+        e = e.join(directions(e).select("vacancy_key", "direction"), "vacancy_key", "left")
+    if "avg_days_open" in measures:
+        e = e.join(lifetimes.select(vacancy_key(F.col("source"), F.col("link")).alias("vacancy_key"), "days_open"), "vacancy_key", "left")
     agg = {
         "vacancies": F.count(F.lit(1)),
         "open": F.count_if(F.col("status") == "existing"),
@@ -333,49 +338,60 @@ def applicant_stacks(applicants: DataFrame, aliases: DataFrame) -> DataFrame:
     return mapped
 
 
+def applicant_profiles(applicants: DataFrame, aliases: DataFrame) -> DataFrame:
+    """``applicant_id, profile, a_industry, technologies``: applicants with equal industry and stack share a profile."""
+    stacks = applicant_stacks(applicants, aliases).groupBy("applicant_id").agg(F.array_sort(F.collect_set("technology")).alias("technologies"))
+    industry = F.lower(F.trim("industry")).alias("a_industry")
+    known = applicants.select("applicant_id", industry).join(stacks, "applicant_id", "left")
+    return known.withColumn("profile", F.md5(F.to_json(F.struct("a_industry", "technologies"))))
+
+
 def personalized_offers(applicants, core, stacks, company_industries, aliases, k: int = 10) -> DataFrame:
     """Top-k open vacancies per applicant: industry match, then stack overlap.
 
-    Vacancies with the same (industry, stack) score alike for every
-    applicant, so only the k best of such a signature by (first_seen desc,
-    vacancy_key) can ever rank; applicants are joined to signatures on
-    technology, never to every vacancy, and never by a cross join. A vacancy
-    that matches on industry alone cannot beat its industry's k best, so only
-    those are added for industry matches.
+    Offers are ranked once for each distinct profile of industry and stack.
+    Vacancies with the same (industry, stack) score alike for every profile, so
+    only the k best of such a signature by (first_seen desc, vacancy_key) can
+    ever rank. Profiles meet signatures by technology, and where an industry has
+    k open vacancies, its profiles meet only those: no other can beat them. A
+    vacancy that matches on industry alone cannot beat its industry's k best, so
+    only those are added for industry matches.
     """
     o = materialize(with_industry(open_core(core), company_industries).join(stacks, "vacancy_key").select(
         "vacancy_key", "first_seen", F.lower(F.col("industry")).alias("v_industry"), "stack"
-    ).withColumn("sig", F.xxhash64("v_industry", "stack")), "open-signatures")
+    ).withColumn("sig", F.xxhash64("v_industry", F.lit("/"), "stack")), "open-signatures")
+    people = materialize(applicant_profiles(applicants, aliases), "applicant-profiles")
+    profiles = people.drop("applicant_id").dropDuplicates(["profile"])
     best_first = [F.desc("first_seen"), F.asc("vacancy_key")]
     per_sig = o.withColumn("r", F.row_number().over(Window.partitionBy("sig").orderBy(*best_first))) \
         .where(F.col("r") <= k).drop("r")
-    sig_tech = per_sig.select("sig", "stack").dropDuplicates(["sig"]).select(
-        "sig", F.explode("stack").alias("technology")
-    )
-    a_ind = applicants.select("applicant_id", F.lower(F.trim("industry")).alias("a_industry"))
-    a_tech = applicant_stacks(applicants, aliases)
-    sig_overlap = a_tech.join(sig_tech, "technology").groupBy("applicant_id", "sig").agg(
-        F.count(F.lit(1)).cast("int").alias("overlap")
+
+    full = o.groupBy("v_industry").count().where((F.col("count") >= k) & F.col("v_industry").isNotNull()).select(F.col("v_industry").alias("scope"))
+    scoped = profiles.join(full, F.col("a_industry") == F.col("scope"), "left").select(
+        "profile", F.coalesce("scope", F.lit("")).alias("scope"), F.explode("technologies").alias("technology")
     )
-    by_tech = sig_overlap.join(per_sig.select("sig", "vacancy_key"), "sig").select(
-        "applicant_id", "vacancy_key", "overlap"
+    scopes = F.array_distinct(F.array(F.lit(""), F.coalesce("v_industry", F.lit(""))))
+    sig_tech = per_sig.dropDuplicates(["sig"]).select("sig", F.explode(scopes).alias("scope"), "stack").select(
+        "sig", "scope", F.explode("stack").alias("technology")
     )
+    by_tech = scoped.join(sig_tech, ["scope", "technology"]).groupBy("profile", "sig").agg(
+        F.count(F.lit(1)).cast("int").alias("overlap")
+    ).join(per_sig.select("sig", "vacancy_key"), "sig").select("profile", "vacancy_key", "overlap")
+
     top_ind = o.where(F.col("v_industry").isNotNull()).withColumn(
         "r", F.row_number().over(Window.partitionBy("v_industry").orderBy(*best_first))
     ).where(F.col("r") <= k).select("vacancy_key", "v_industry")
-    by_industry = a_ind.where(F.col("a_industry").isNotNull()).join(
-        top_ind, F.col("a_industry") == F.col("v_industry")
-    ).select("applicant_id", "vacancy_key", F.lit(0).alias("overlap"))
-    cands = by_tech.unionByName(by_industry).groupBy("applicant_id", "vacancy_key").agg(
-        F.max("overlap").alias("overlap")
+    by_industry = profiles.join(top_ind, F.col("a_industry") == F.col("v_industry")).select(
+        "profile", "vacancy_key", F.lit(0).alias("overlap")
     )
-    c = cands.join(o.select("vacancy_key", "first_seen", "v_industry"), "vacancy_key").join(a_ind, "applicant_id")
+    cands = by_tech.unionByName(by_industry).groupBy("profile", "vacancy_key").agg(F.max("overlap").alias("overlap"))
+    c = cands.join(o.select("vacancy_key", "first_seen", "v_industry"), "vacancy_key").join(profiles.select("profile", "a_industry"), "profile")
     match = F.coalesce(F.col("a_industry") == F.col("v_industry"), F.lit(False))
-    c = c.withColumn("industry_match", match).where(F.col("industry_match") | (F.col("overlap") >= 1))
-    w = Window.partitionBy("applicant_id").orderBy(
+    w = Window.partitionBy("profile").orderBy(
         F.desc("industry_match"), F.desc("overlap"), F.desc("first_seen"), F.asc("vacancy_key")
     )
-    return c.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).select(
+    ranked = c.withColumn("industry_match", match).withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    return people.select("applicant_id", "profile").join(ranked, "profile").select(
         "applicant_id", F.col("rank").cast("int").alias("rank"), "vacancy_key", "industry_match", "overlap"
     )
 

@@ -125,12 +125,12 @@ def custom_mart(
     ``where`` is a Column over core columns; by default the sber vacancies.
     """
     raw = read_table(spark, data_dir, "raw_vacancies")
-    core = materialize(K.core_vacancies(raw), "core")
+    where = F.col("source") == "sber" if where is None else where
+    core = materialize(K.core_vacancies(raw).where(where), "core")
     rules = _table(spark, data_dir, "keyword_rules")
     return M.custom_mart(
-        core, E.classify_level(core, rules), E.classify_direction(core, rules),
-        R.vacancy_lifetimes(raw), F.col("source") == "sber" if where is None else where,
-        list(dims), list(measures),
+        core, lambda rows: E.classify_level(rows, rules), lambda rows: E.classify_direction(rows, rules),
+        R.vacancy_lifetimes(raw), where, list(dims), list(measures),
     )
 
 
