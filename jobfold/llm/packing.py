@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from jobfold.llm.tables import number_rows, read
 from jobfold.llm.tokens import tokenizer_file
-from jobfold.llm.words import word_ids
+from jobfold.llm.words import WordIds
 from jobfold.session import materialize
 
 SEQUENCE_TOKENS = 4096
@@ -188,7 +188,7 @@ def token_pieces(docs: DataFrame, model: str, key: str = "doc_id", text: str = "
     end = np.array([END_OF_TEXT], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = word_ids(model).ids
+        encode = WordIds(model).ids
         for batch in batches:
             rows = []
             for i, text in enumerate(batch.column(1)):

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from jobfold.llm.tables import read
 from jobfold.llm.tokens import tokenizer_file
-from jobfold.llm.words import word_ids
+from jobfold.llm.words import WordIds
 from jobfold.session import fresh_dir, materialize
 
 #: Token that ends each document.
@@ -77,7 +77,7 @@ def write_token_files(docs: DataFrame, path: str, model: str, key: str = "doc_id
     """
 
     def files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = word_ids(model).ids, np.array([END_OF_TEXT], "<u4").tobytes()
+        encode, end = WordIds(model).ids, np.array([END_OF_TEXT], "<u4").tobytes()
         file = _File(level)
         for batch in batches:
             for k, t in zip(batch.column(0), batch.column(1)):

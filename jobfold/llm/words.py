@@ -2,8 +2,8 @@
 
 Such a tokenizer cuts a text into runs of letters, single digits and runs of
 other signs, and encodes each of these parts by itself. So each distinct part is
-encoded once and the ids of a text are looked up, part by part. What a process
-remembers is bounded in bytes.
+encoded once and the ids of a text are looked up, part by part. What is
+remembered is bounded in bytes.
 """
 
 from __future__ import annotations
@@ -40,15 +40,25 @@ def slices(text: str) -> Iterator[str]:
     yield text[start:] if start else text
 
 
+@lru_cache(maxsize=1)
+def _tokenizer(model: str):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_str(model)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
 class WordIds:
-    """Ids of texts under the tokenizer whose file has the text ``model``."""
+    """Ids of texts under the tokenizer whose file has the text ``model``.
 
-    def __init__(self, model: str):
-        from tokenizers import Tokenizer
+    Make one for each task: Spark goes on using a Python process, and what it
+    still remembered would be missing from the memory of later stages.
+    """
 
-        self.tokenizer = Tokenizer.from_str(model)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+    def __init__(self, model: str):
+        self.tokenizer = _tokenizer(model)
         self.encode = self.tokenizer.model.tokenize
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
@@ -88,9 +98,3 @@ class WordIds:
                 else:
                     found.append(np.array(self.tokenizer.encode(plain, add_special_tokens=False).ids, "<u4").tobytes())
         return b"".join(found)
-
-
-@lru_cache(maxsize=1)
-def word_ids(model: str) -> WordIds:
-    """What this process remembers for a tokenizer."""
-    return WordIds(model)
