@@ -51,3 +51,8 @@ def test_pairs_match_brute_force(spark):
     for pair, j in got.items():
         assert pair[0] < pair[1]
         assert abs(want[pair] - j) < 1e-9
+
+
+def test_no_text_is_sent_to_every_executor(spark):
+    df = spark.createDataFrame(corpus(), "vacancy_key string, description_clean string")
+    assert "Broadcast" not in near_duplicate_pairs(df)._jdf.queryExecution().sparkPlan().toString()
