@@ -5,6 +5,7 @@ import datetime as dt
 import html as htmllib
 import re
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -133,3 +134,14 @@ def test_tree_builder_agrees_with_regex_on_pages():
         want = [htmllib.unescape(h) for h in pattern.findall(page["html"])]
         got = [n.attrs["href"] for n in H.parse(page["html"]).iter() if n.tag == "a" and "href" in n.attrs]
         assert got == want, page["page_id"]
+
+
+def test_long_batches_are_parsed_a_few_pages_at_a_time():
+    n = 3 * X.PAGES_AT_ONCE + 1
+    columns = {"page_id": list(range(n)), "source": ["vk"] * n, "term": [None] * n, "run_id": [1] * n,
+               "captured_at": [TS] * n, "url": ["https://jobs.vk.example/vacancy/"] * n, "html": [VK_PAGE] * n}
+    batch = pa.RecordBatch.from_pydict(columns)
+    for parse, rows_per_page in ((X._listing_batches, 3), (X._detail_batches, 1)):
+        found = list(parse([batch]))
+        assert max(b.num_rows for b in found) <= X.PAGES_AT_ONCE * rows_per_page
+        assert [i for b in found for i in b.column("page_id").to_pylist()] == [i for i in range(n) for _ in range(rows_per_page)]
