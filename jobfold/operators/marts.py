@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -346,16 +348,62 @@ def applicant_profiles(applicants: DataFrame, aliases: DataFrame) -> DataFrame:
     return known.withColumn("profile", F.md5(F.to_json(F.struct("a_industry", "technologies"))))
 
 
+#: A stack of more technologies has too many subsets to list; it is compared pair by pair.
+WIDEST_LISTED = 10
+
+
+def _subsets(stack):
+    """Every non-empty subset of a sorted technology list, as ``id`` and ``size``."""
+    none = F.array(F.struct(F.lit(0).cast("long").alias("id"), F.lit(0).alias("size")))
+    with_next = lambda sets, technology: F.concat(sets, F.transform(sets, lambda s: F.struct(
+        F.xxhash64(s["id"], technology).alias("id"), (s["size"] + 1).alias("size"))))
+    return F.filter(F.aggregate(stack, none, with_next), lambda s: s["size"] > 0)
+
+
+def stack_candidates(profiles: DataFrame, vacancies: DataFrame, k: int) -> DataFrame:
+    """``profile, vacancy_key``: at least the ``k`` vacancies that share most technologies with each profile.
+
+    ``profiles`` has ``profile, scope, technologies`` and ``vacancies`` has
+    ``vacancy_key, first_seen, scope, stack``, one row for each scope it is in;
+    both lists are sorted. Ties go to the latest ``first_seen``, then to the
+    smallest key.
+
+    What a profile shares with a vacancy is a subset of its technologies. The ``k``
+    best vacancies that have a subset are found once for all profiles. So a profile
+    meets a few vacancies for each of its subsets, not all that share a technology.
+    """
+    listed_v, listed_p = F.size("stack") <= WIDEST_LISTED, F.size("technologies") <= WIDEST_LISTED
+    sets = vacancies.where(listed_v).select("vacancy_key", "first_seen", "scope", F.inline(_subsets(F.col("stack"))))
+    per_set = Window.partitionBy("scope", "id").orderBy(F.desc("first_seen"), F.asc("vacancy_key"))
+    best = materialize(sets.withColumn("r", F.row_number().over(per_set)).where(F.col("r") <= k), "best-per-subset")
+    wanted = materialize(profiles.where(listed_p).select("profile", "scope", F.inline(_subsets(F.col("technologies")))), "wanted-subsets")
+
+    # A subset with k vacancies leaves no room for those that share less, or as much and were seen earlier.
+    score = F.struct("size", "first_seen")
+    kth = best.where(F.col("r") == k).select("scope", "id", "first_seen")
+    least = wanted.join(kth, ["scope", "id"]).groupBy("profile").agg(F.max(score).alias("least"))
+    open_sets = wanted.join(least, "profile", "left").where(F.col("least").isNull() | (F.col("size") >= F.col("least.size")))
+    near = open_sets.join(best.drop("size"), ["scope", "id"]).where(F.col("least").isNull() | (score >= F.col("least")))
+
+    def sharing(some_profiles, some_vacancies):
+        p = some_profiles.select("profile", "scope", F.explode("technologies").alias("technology"))
+        return p.join(some_vacancies.select("vacancy_key", "scope", F.explode("stack").alias("technology")), ["scope", "technology"])
+
+    found = [near, sharing(profiles.where(~listed_p), vacancies), sharing(profiles.where(listed_p), vacancies.where(~listed_v))]
+    return reduce(DataFrame.unionByName, [f.select("profile", "vacancy_key") for f in found]).distinct()
+
+
 def personalized_offers(applicants, core, stacks, company_industries, aliases, k: int = 10) -> DataFrame:
     """Top-k open vacancies per applicant: industry match, then stack overlap.
 
     Offers are ranked once for each distinct profile of industry and stack.
     Vacancies with the same (industry, stack) score alike for every profile, so
     only the k best of such a signature by (first_seen desc, vacancy_key) can
-    ever rank. Profiles meet signatures by technology, and where an industry has
-    k open vacancies, its profiles meet only those: no other can beat them. A
-    vacancy that matches on industry alone cannot beat its industry's k best, so
-    only those are added for industry matches.
+    ever rank. Profiles meet those that share most technologies
+    (:func:`stack_candidates`), and where an industry has k open vacancies, its
+    profiles meet only those: no other can beat them. A vacancy that matches on
+    industry alone cannot beat its industry's k best, so only those are added for
+    industry matches.
     """
     o = materialize(with_industry(open_core(core), company_industries).join(stacks, "vacancy_key").select(
         "vacancy_key", "first_seen", F.lower(F.col("industry")).alias("v_industry"), "stack"
@@ -368,29 +416,25 @@ def personalized_offers(applicants, core, stacks, company_industries, aliases, k
 
     full = o.groupBy("v_industry").count().where((F.col("count") >= k) & F.col("v_industry").isNotNull()).select(F.col("v_industry").alias("scope"))
     scoped = profiles.join(full, F.col("a_industry") == F.col("scope"), "left").select(
-        "profile", F.coalesce("scope", F.lit("")).alias("scope"), F.explode("technologies").alias("technology")
+        "profile", F.coalesce("scope", F.lit("")).alias("scope"), "technologies"
     )
     scopes = F.array_distinct(F.array(F.lit(""), F.coalesce("v_industry", F.lit(""))))
-    sig_tech = per_sig.dropDuplicates(["sig"]).select("sig", F.explode(scopes).alias("scope"), "stack").select(
-        "sig", "scope", F.explode("stack").alias("technology")
-    )
-    by_tech = scoped.join(sig_tech, ["scope", "technology"]).groupBy("profile", "sig").agg(
-        F.count(F.lit(1)).cast("int").alias("overlap")
-    ).join(per_sig.select("sig", "vacancy_key"), "sig").select("profile", "vacancy_key", "overlap")
+    by_stack = stack_candidates(scoped, per_sig.select("vacancy_key", "first_seen", F.explode(scopes).alias("scope"), "stack"), k)
 
     top_ind = o.where(F.col("v_industry").isNotNull()).withColumn(
         "r", F.row_number().over(Window.partitionBy("v_industry").orderBy(*best_first))
     ).where(F.col("r") <= k).select("vacancy_key", "v_industry")
-    by_industry = profiles.join(top_ind, F.col("a_industry") == F.col("v_industry")).select(
-        "profile", "vacancy_key", F.lit(0).alias("overlap")
-    )
-    cands = by_tech.unionByName(by_industry).groupBy("profile", "vacancy_key").agg(F.max("overlap").alias("overlap"))
-    c = cands.join(o.select("vacancy_key", "first_seen", "v_industry"), "vacancy_key").join(profiles.select("profile", "a_industry"), "profile")
+    by_industry = profiles.join(top_ind, F.col("a_industry") == F.col("v_industry")).select("profile", "vacancy_key")
+    c = by_stack.unionByName(by_industry).distinct().join(
+        o.select("vacancy_key", "first_seen", "v_industry", "stack"), "vacancy_key"
+    ).join(profiles, "profile")
     match = F.coalesce(F.col("a_industry") == F.col("v_industry"), F.lit(False))
+    overlap = F.when(F.col("technologies").isNull(), 0).otherwise(F.size(F.array_intersect("technologies", "stack")))
     w = Window.partitionBy("profile").orderBy(
         F.desc("industry_match"), F.desc("overlap"), F.desc("first_seen"), F.asc("vacancy_key")
     )
-    ranked = c.withColumn("industry_match", match).withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    ranked = c.select("profile", "vacancy_key", "first_seen", match.alias("industry_match"), overlap.alias("overlap")) \
+        .withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return people.select("applicant_id", "profile").join(ranked, "profile").select(
         "applicant_id", F.col("rank").cast("int").alias("rank"), "vacancy_key", "industry_match", "overlap"
     )

@@ -1,6 +1,7 @@
 """Personalized offers against brute force: every applicant x open vacancy
 pair scored directly and ranked."""
 
+import datetime
 import os
 
 from pyspark.sql import Window
@@ -32,3 +33,21 @@ def test_offers_equal_brute_force(spark):
     want = pairs.withColumn("rank", F.row_number().over(w)).where("rank <= 10").select(
         "applicant_id", F.col("rank").cast("int"), "vacancy_key", "industry_match", "overlap")
     assert got == sorted(map(tuple, want.collect()))
+
+
+def test_a_profile_meets_few_of_the_vacancies_that_share_a_technology(spark):
+    names = [f"t{i:02}" for i in range(16)]
+    stacks = [sorted({names[i % 7], names[i * i % 11], names[i // 5 % 16], "common"}) for i in range(600)] + [names + ["common"]]
+    day = datetime.date(2023, 1, 1)
+    rows = [(f"v{i:03}", day + datetime.timedelta(i % 50), "", sorted(s)) for i, s in enumerate(stacks)]
+    vacancies = spark.createDataFrame(rows, "vacancy_key string, first_seen date, scope string, stack array<string>")
+    wanted = {"one": ["common"], "few": ["common", "t01", "t04"], "many": sorted([*names[:12], "common"]), "other": ["unknown"]}
+    profiles = spark.createDataFrame([(p, "", t) for p, t in wanted.items()], "profile string, scope string, technologies array<string>")
+
+    got = {}
+    for profile, vacancy in M.stack_candidates(profiles, vacancies, 5).collect():
+        got.setdefault(profile, set()).add(vacancy)
+    for profile, technologies in wanted.items():
+        scored = [(-len(set(technologies) & set(s)), -seen.toordinal(), key) for key, seen, _, s in rows if set(technologies) & set(s)]
+        assert {key for *_, key in sorted(scored)[:5]} <= got.get(profile, set())
+    assert len(got["one"]) < 40 and len(got["few"]) < 40 and "other" not in got
