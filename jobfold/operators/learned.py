@@ -22,6 +22,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobfold.session import materialize
+
 TOKEN_PATTERN = r"(?U)[\p{L}\p{N}+#]+"
 FEATURES = 1 << 16
 HOLDOUT_BUCKETS = 5
@@ -47,8 +49,10 @@ def train_and_predict(docs: DataFrame, key: str = "vacancy_key") -> DataFrame:
     ``docs`` has ``key``, ``text`` and ``label`` (NULL when unknown).
     Returns key, label, predicted, confidence and held_out.
     """
-    d = docs.withColumn("held_out", F.col("label").isNotNull() & holdout(key))
-    train = d.where(F.col("label").isNotNull() & ~F.col("held_out"))
+    # Fitting reads the rows several times, and what they are made from (pages, the log) is costly.
+    d = materialize(docs.withColumn("held_out", F.col("label").isNotNull() & holdout(key)), "labelled-texts")
+    # Every partition sends a whole gradient in each iteration, so there are no more of them than cores.
+    train = d.where(F.col("label").isNotNull() & ~F.col("held_out")).coalesce(d.sparkSession.sparkContext.defaultParallelism)
     indexer = StringIndexer(inputCol="label", outputCol="label_idx").fit(train)
     labels = indexer.labels
     lr = LogisticRegression(featuresCol="features", labelCol="label_idx", maxIter=30, regParam=0.01,

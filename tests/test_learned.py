@@ -35,3 +35,19 @@ def test_tagger_f1(spark, data_dir):
     df = core.learned_stack_tagger(spark, data_dir).cache()
     assert df.where(F.col("held_out")).count() > 0
     assert L.tag_f1(df) > 0.5
+
+
+def test_rows_are_worked_out_once(spark):
+    made = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def text(i):
+        made.add(1)
+        return "senior lead" if i % 2 else "junior intern"
+
+    ids = spark.range(400)
+    docs = ids.select(F.col("id").cast("string").alias("vacancy_key"), text("id").alias("text"),
+                      F.when(F.col("id") < 300, F.when(F.col("id") % 2 == 1, "senior").otherwise("junior")).alias("label"))
+    rows = L.train_and_predict(docs).collect()
+    assert len(rows) == 400 and all(r.predicted == ("senior" if int(r.vacancy_key) % 2 else "junior") for r in rows)
+    assert made.value == 400
