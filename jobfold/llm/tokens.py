@@ -212,8 +212,9 @@ def tokenizer_file(name: str) -> str:
 def document_tokens(spark, data_dir: str) -> DataFrame:
     """Token count and digests of every document's ids and of the text they decode to."""
     model = tokenizer_file("byte_bpe_50k.json")
-    docs = decode(encode(read(spark, data_dir, "documents").select("doc_id", "text"), model), model)
-    return docs.select(
+    # Texts need not pass through decoding, whose batches would hold them beside the ids.
+    encoded = encode(read(spark, data_dir, "documents").select("doc_id", "text"), model).drop("text")
+    return decode(encoded, model).select(
         "doc_id",
         (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),

@@ -1,5 +1,6 @@
 """Corpus operators against plain Python over small tables. All texts, pages and vectors are made up for these tests."""
 
+import hashlib
 import random
 import zlib
 
@@ -91,6 +92,15 @@ def test_tokens_equal_the_library(spark):
         assert row.decoded == library.decode(ids, skip_special_tokens=False) and row.removed == "clash"
 
 
+def test_texts_do_not_pass_through_decoding(spark, tmp_path, monkeypatch):
+    table(spark, ["ban delfin", None]).select("doc_id", "text").write.parquet(f"{tmp_path}/documents.parquet")
+    decode, given = tokens.decode, []
+    monkeypatch.setattr(tokens, "decode", lambda docs, model: given.append(docs.columns) or decode(docs, model))
+    found = {r.doc_id: r.decoded_sha256 for r in tokens.document_tokens(spark, str(tmp_path)).collect()}
+    assert found == {0: hashlib.sha256(b"ban delfin").hexdigest(), 1: hashlib.sha256(b"").hexdigest()}
+    assert given == [["doc_id", "token_ids"]]
+
+
 def test_repeats_leave_one_occurrence(spark):
     passage, short = text(3, 60), "see you soon"
     half = text(4, 30), text(5, 30)
