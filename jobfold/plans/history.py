@@ -29,14 +29,21 @@ def run_batches(records: DataFrame, details: DataFrame, runs: DataFrame, sites:
     return batches, bad
 
 
-def replayed(spark: SparkSession, data_dir: str, runs: DataFrame, current: DataFrame) -> DataFrame:
-    """Every version that the stored pages of ``runs`` give, starting from ``current``."""
+def in_brief(rows: DataFrame) -> DataFrame:
+    """The same log rows with digests in the place of long texts, enough to tell whether a text changed."""
+    return rows.withColumns({c: F.md5(F.col(c).cast("binary")) for c in R.KEPT})
+
+
+def replayed(spark: SparkSession, data_dir: str, runs: DataFrame, current: DataFrame, brief: bool = False) -> DataFrame:
+    """Every version that the stored pages of ``runs`` give, starting from ``current``; ``brief``: as :func:`in_brief`."""
     pages = read_table(spark, data_dir, "snapshots").join(runs.select("run_id", "source"), ["run_id", "source"], "left_semi")
     readable = pages.where(F.col("html").isNotNull()).select("run_id", "source", F.lit(True).alias("readable")).distinct()
     runs = runs.join(readable, ["run_id", "source"], "left").withColumn("readable", F.coalesce("readable", F.lit(False)))
     # Good and bad cards are both read from the one parse of the pages.
     records = materialize(X.card_records(pages), "run-cards")
     batches, bad = run_batches(records, X.detail_records(pages), runs, read_table(spark, data_dir, "sites"))
+    if brief:
+        batches, current = in_brief(batches), in_brief(current)
     return R.vacancy_versions(batches, bad, runs, current)
 
 
@@ -58,4 +65,4 @@ def load_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     last = download_span(raw)[1]
     if last is not None:
         runs = runs.where(F.col("run_date") > F.lit(last))
-    return R.run_summary(R.log_rows(replayed(spark, data_dir, runs, current_versions(raw))), runs)
+    return R.run_summary(R.log_rows(replayed(spark, data_dir, runs, current_versions(raw), brief=True)), runs)

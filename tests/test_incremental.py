@@ -87,6 +87,13 @@ def test_all_runs_at_once_equal_one_by_one(spark, few_days, one_by_one):
     assert sum(r.new + r.changed + r.closed + r.reopened + r.cancels for r in summary) == len(want)
 
 
+def test_summary_compares_short_digests_of_texts(spark, few_days):
+    runs = spark.read.parquet(f"{few_days}/capture_runs.parquet")
+    current = current_versions(spark.read.parquet(f"{few_days}/raw_vacancies.parquet"))
+    versions = history.replayed(spark, few_days, runs, current, brief=True)
+    assert versions.agg(F.max(F.length("description"))).first()[0] == 32
+
+
 def test_stops_lose_and_repeat_nothing(spark, few_days, stored, one_by_one):
     want, _ = one_by_one
     arrivals, work, checkpoint, log = fresh_dir(spark, "in"), fresh_dir(spark, "work"), fresh_dir(spark, "points"), new_log(spark, few_days)
